@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from cohortspark.operators import audit as A
 from cohortspark.operators import cohort as C
+from cohortspark.operators import effects as E
 from cohortspark.operators import exposure as X
+from cohortspark.operators import metrics as M
 from cohortspark.operators import panel as P
 from cohortspark.operators.dedupe import first_copy
 from cohortspark.sources.tables import SourceTables
@@ -238,3 +240,96 @@ def cohort_eligibility(spark: SparkSession, directory: str) -> DataFrame:
     t = _tables(spark, directory)
     i = C.derive_inputs(t)
     return C.eligibility(i.children_first, i.pivot, i.audit)
+
+
+# ------------------------------------------------------------------ effects
+
+
+def _effects_cohort(t: SourceTables) -> DataFrame:
+    return _cohort(t).cache()
+
+
+def effect_naive(spark: SparkSession, directory: str) -> DataFrame:
+    return E.effect_naive(_cohort(_tables(spark, directory)))
+
+
+def effect_adjusted(spark: SparkSession, directory: str) -> DataFrame:
+    return E.effect_adjusted(_effects_cohort(_tables(spark, directory)))
+
+
+def within_family_demean(spark: SparkSession, directory: str) -> DataFrame:
+    return E.within_family_demean(C.sibling_cohort(_cohort(_tables(spark, directory))))
+
+
+def effect_sibling(spark: SparkSession, directory: str) -> DataFrame:
+    return E.effect_sibling(E.within_family_demean(C.sibling_cohort(_cohort(_tables(spark, directory)))))
+
+
+def effect_secondary(spark: SparkSession, directory: str) -> DataFrame:
+    return E.effect_secondary(_cohort(_tables(spark, directory)))
+
+
+def _design_comparison(t: SourceTables, true_effect: float = -0.20) -> DataFrame:
+    cohort = _effects_cohort(t)
+    sib = E.effect_sibling(E.within_family_demean(C.sibling_cohort(cohort)))
+    return E.design_comparison(E.effect_naive(cohort), E.effect_adjusted(cohort), sib, true_effect)
+
+
+def design_comparison(spark: SparkSession, directory: str) -> DataFrame:
+    return _design_comparison(_tables(spark, directory))
+
+
+def confidence_interval(spark: SparkSession, directory: str) -> DataFrame:
+    return E.confidence_interval(_design_comparison(_tables(spark, directory)), level=0.90)
+
+
+def effect_by_region(spark: SparkSession, directory: str) -> DataFrame:
+    return E.effect_by_region(_cohort(_tables(spark, directory)))
+
+
+# ------------------------------------------------------------------ metrics
+
+
+def _scored(t: SourceTables) -> DataFrame:
+    first = _first_children(t)
+    return M.scored_rows(P.adverse_trajectory(P.score_pivot(t.assessments)), first)
+
+
+def binary_metrics(spark: SparkSession, directory: str) -> DataFrame:
+    return M.binary_metrics(_scored(_tables(spark, directory)))
+
+
+def calibration_fit(spark: SparkSession, directory: str) -> DataFrame:
+    return M.calibration_fit(_scored(_tables(spark, directory)))
+
+
+def calibration_bins(spark: SparkSession, directory: str) -> DataFrame:
+    return M.calibration_bins(_scored(_tables(spark, directory)))
+
+
+def calibration_bins_approx(spark: SparkSession, directory: str) -> DataFrame:
+    return M.calibration_bins(_scored(_tables(spark, directory)), approximate=True)
+
+
+def threshold_metrics(spark: SparkSession, directory: str) -> DataFrame:
+    return M.threshold_metrics(_scored(_tables(spark, directory)))
+
+
+def roc_points(spark: SparkSession, directory: str) -> DataFrame:
+    return M.roc_points(_scored(_tables(spark, directory)))
+
+
+def precision_recall_points(spark: SparkSession, directory: str) -> DataFrame:
+    return M.precision_recall_points(_scored(_tables(spark, directory)))
+
+
+def value_bands(spark: SparkSession, directory: str) -> DataFrame:
+    return M.value_bands(_tables(spark, directory).families)
+
+
+def subgroup_metrics(spark: SparkSession, directory: str) -> DataFrame:
+    t = _tables(spark, directory)
+    cohort = _cohort(t).select("child_id", "area_context", "region_code", "child_sex_recorded",
+                               M.band(F.col("socioeconomic_quintile")).alias("socioeconomic_band"))
+    rows = _scored(t).join(cohort, "child_id", "left")
+    return M.subgroup_metrics(rows, ["area_context", "region_code", "child_sex_recorded", "socioeconomic_band"])
