@@ -15,8 +15,11 @@ from cohortspark.operators import cohort as C
 from cohortspark.operators import effects as E
 from cohortspark.operators import exposure as X
 from cohortspark.operators import metrics as M
+from cohortspark.operators import models as ML
 from cohortspark.operators import panel as P
 from cohortspark.operators.dedupe import first_copy
+from cohortspark.plans import prediction as PJ
+from cohortspark.sources.storage import materialize
 from cohortspark.sources.tables import SourceTables
 
 
@@ -246,7 +249,7 @@ def cohort_eligibility(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def _effects_cohort(t: SourceTables) -> DataFrame:
-    return _cohort(t).cache()
+    return materialize(_cohort(t))
 
 
 def effect_naive(spark: SparkSession, directory: str) -> DataFrame:
@@ -333,3 +336,65 @@ def subgroup_metrics(spark: SparkSession, directory: str) -> DataFrame:
                                M.band(F.col("socioeconomic_quintile")).alias("socioeconomic_band"))
     rows = _scored(t).join(cohort, "child_id", "left")
     return M.subgroup_metrics(rows, ["area_context", "region_code", "child_sex_recorded", "socioeconomic_band"])
+
+
+# ------------------------------------------------------------------ models
+
+
+def _frame(t: SourceTables) -> DataFrame:
+    return materialize(ML.modelling_frame(materialize(_cohort(t))))
+
+
+def modelling_frame(spark: SparkSession, directory: str) -> DataFrame:
+    return _frame(_tables(spark, directory))
+
+
+def group_holdout_split(spark: SparkSession, directory: str) -> DataFrame:
+    return ML.split_summary(ML.assign_split(_frame(_tables(spark, directory))))
+
+
+def _development(t: SourceTables) -> DataFrame:
+    return ML.assign_split(_frame(t)).filter(F.col("split") == "development").drop("split")
+
+
+def group_folds(spark: SparkSession, directory: str) -> DataFrame:
+    return ML.fold_summary(ML.assign_folds(_development(_tables(spark, directory))))
+
+
+def numeric_features(spark: SparkSession, directory: str) -> DataFrame:
+    return ML.numeric_constants(_frame(_tables(spark, directory)))
+
+
+def categorical_features(spark: SparkSession, directory: str) -> DataFrame:
+    return ML.categorical_levels(_frame(_tables(spark, directory)))
+
+
+def logistic_model(spark: SparkSession, directory: str) -> DataFrame:
+    train = _frame(_tables(spark, directory))
+    prep = ML.Preprocessing.fit(train)
+    model = ML.fit_logistic(train, 0.5, prep)
+    return spark.createDataFrame(ML.logistic_terms(model, prep), ML.TERM_SCHEMA)
+
+
+def boosted_model(spark: SparkSession, directory: str) -> DataFrame:
+    return PJ.boosted_summary(_frame(_tables(spark, directory)))
+
+
+def grouped_grid_search(spark: SparkSession, directory: str) -> DataFrame:
+    return PJ.grid_table(spark, ML.assign_folds(_development(_tables(spark, directory))))
+
+
+def prediction_evaluation(spark: SparkSession, directory: str) -> DataFrame:
+    return PJ.evaluate_models(_frame(_tables(spark, directory))).metrics
+
+
+def permutation_importance(spark: SparkSession, directory: str) -> DataFrame:
+    return PJ.evaluate_models(_frame(_tables(spark, directory)), tune=False).importance
+
+
+def importance_summary(spark: SparkSession, directory: str) -> DataFrame:
+    return ML.importance_summary(permutation_importance(spark, directory))
+
+
+def model_round_trip(spark: SparkSession, directory: str) -> DataFrame:
+    return PJ.model_round_trip(_frame(_tables(spark, directory)))
