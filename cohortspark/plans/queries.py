@@ -7,20 +7,27 @@ the operators hold the logic.
 
 from __future__ import annotations
 
+import os
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.operators import audit as A
+from cohortspark.operators import contracts as V
 from cohortspark.operators import cohort as C
 from cohortspark.operators import effects as E
 from cohortspark.operators import exposure as X
 from cohortspark.operators import metrics as M
 from cohortspark.operators import models as ML
 from cohortspark.operators import panel as P
+from cohortspark.operators import privacy as PV
+from cohortspark.operators import provenance as PR
 from cohortspark.operators.dedupe import first_copy
 from cohortspark.plans import prediction as PJ
-from cohortspark.sources.storage import materialize
-from cohortspark.sources.tables import SourceTables
+from cohortspark.sources import tables as IO
+from cohortspark.sources.storage import materialize, new_run_id, shared_dir
+from cohortspark.sources.tables import SourceTables, read_source_tables
 
 
 def _tables(spark: SparkSession, directory: str) -> SourceTables:
@@ -398,3 +405,74 @@ def importance_summary(spark: SparkSession, directory: str) -> DataFrame:
 
 def model_round_trip(spark: SparkSession, directory: str) -> DataFrame:
     return PJ.model_round_trip(_frame(_tables(spark, directory)))
+
+
+# ------------------------------------------------------------------ contracts and sources
+
+
+def schema_violations(spark: SparkSession, directory: str) -> DataFrame:
+    return V.schema_violations(read_source_tables(spark, directory))
+
+
+def schema_coerce(spark: SparkSession, directory: str) -> DataFrame:
+    return V.schema_coerce(_tables(spark, directory).children)
+
+
+def join_cardinality(spark: SparkSession, directory: str) -> DataFrame:
+    t = _tables(spark, directory)
+    return V.join_cardinality(t.assessments, t.children)
+
+
+def dedupe_first(spark: SparkSession, directory: str) -> DataFrame:
+    return first_copy(_tables(spark, directory).children)
+
+
+def data_dictionary(spark: SparkSession, directory: str) -> DataFrame:
+    return V.data_dictionary(read_source_tables(spark, directory))
+
+
+def source_distinct_approx(spark: SparkSession, directory: str) -> DataFrame:
+    t = _tables(spark, directory)
+    return V.source_distinct_approx(t.children, t.events, t.assessments)
+
+
+def source_tables_read(spark: SparkSession, directory: str) -> DataFrame:
+    return IO.read_report(read_source_tables(spark, directory))
+
+
+def source_tables_write(spark: SparkSession, directory: str) -> DataFrame:
+    out = os.path.join(shared_dir(spark), "source-tables", new_run_id())
+    return IO.write_source_tables(read_source_tables(spark, directory), out)
+
+
+# ------------------------------------------------------------------ privacy and provenance
+
+
+def text_privacy_scan(spark: SparkSession, directory: str) -> DataFrame:
+    return PV.text_privacy_scan(_tables(spark, directory).authored_files)
+
+
+def table_privacy_scan(spark: SparkSession, directory: str) -> DataFrame:
+    return PV.table_privacy_scan(read_source_tables(spark, directory))
+
+
+def privacy_scan_job(spark: SparkSession, directory: str) -> DataFrame:
+    t = read_source_tables(spark, directory)
+    return PV.privacy_findings(PV.text_privacy_scan(t.authored_files), PV.table_privacy_scan(t))
+
+
+def file_digests(spark: SparkSession, directory: str) -> DataFrame:
+    return PV.file_digests(_tables(spark, directory).authored_files)
+
+
+# A fixed configuration and creation time, so the manifest query is repeatable.
+MANIFEST_CONFIG = {"seed": 20260715, "repository_version": "0.1.0", "rulebook_version": "1",
+                   "analysis": {"outcome": "age12_literacy_standardised_score",
+                                "exposure": "maternal_pregnancy_exposure", "true_effect": -0.20,
+                                "min_subgroup_n": 40, "min_subgroup_positive": 8}}
+MANIFEST_TIME = datetime(2026, 7, 15, 0, 0, 0)
+
+
+def run_manifest(spark: SparkSession, directory: str) -> DataFrame:
+    t = _tables(spark, directory)
+    return PR.run_manifest(_cohort(t), t.authored_files, MANIFEST_CONFIG, MANIFEST_TIME)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.sources.schemas import SOURCE_TABLES, TABLE_SORT_KEYS, raw_schema
+from cohortspark.sources.storage import new_run_id
 
 
 class MissingTableError(FileNotFoundError):
@@ -114,5 +115,38 @@ def write_parquet_sorted(df: DataFrame, path: str, sort_by: list[str]) -> None:
     sorted_for_write(df, sort_by).write.mode("overwrite").parquet(path)
 
 
-def write_source_table(df: DataFrame, path: str, name: str) -> None:
-    write_csv_sorted(df, path, TABLE_SORT_KEYS[name])
+def read_report(tables: SourceTables) -> DataFrame:
+    """Per source table: rows read (repeats included) and declared columns."""
+    out = None
+    for name in SOURCE_TABLES:
+        df = tables[name]
+        r = df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), "n_rows", F.lit(len(raw_schema(name).fields)).alias("n_columns"))
+        out = r if out is None else out.unionByName(r)
+    return out
+
+
+def write_source_tables(tables: SourceTables, directory: str) -> DataFrame:
+    """Write each source table as header CSV in its own key order; report rows written per table.
+
+    Each table goes to its own folder as a new committed version, so a rerun
+    into the same folder replaces what readers see without deleting anything.
+    The sort is a range-partitioned global sort: part files in name order hold
+    the rows in key order, with no single-task funnel.
+    """
+    from cohortspark.sources.storage import publish
+    spark = tables.spark
+    run = new_run_id()
+    counts = []
+    for name in SOURCE_TABLES:
+        df = tables[name]
+        sorted_df = sorted_for_write(df, TABLE_SORT_KEYS[name])
+        publish(sorted_df, os.path.join(directory, name), run, "csv", header="true", lineSep="\n")
+        counts.append((name, df.count()))
+    return spark.createDataFrame(counts, "table_name string, n_rows bigint")
+
+
+def read_written_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
+    """Read back the current version of a table written by :func:`write_source_tables`."""
+    from cohortspark.sources.storage import read_current
+    return read_current(spark, os.path.join(directory, name), "csv", schema=raw_schema(name), header="true")
