@@ -26,6 +26,7 @@ from cohortspark.operators import provenance as PR
 from cohortspark.operators.dedupe import first_copy
 from cohortspark.plans import prediction as PJ
 from cohortspark.sources import tables as IO
+from cohortspark.streaming import feeds as ST
 from cohortspark.sources.storage import materialize, new_run_id, shared_dir
 from cohortspark.sources.tables import SourceTables, read_source_tables
 
@@ -476,3 +477,32 @@ MANIFEST_TIME = datetime(2026, 7, 15, 0, 0, 0)
 def run_manifest(spark: SparkSession, directory: str) -> DataFrame:
     t = _tables(spark, directory)
     return PR.run_manifest(_cohort(t), t.authored_files, MANIFEST_CONFIG, MANIFEST_TIME)
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def _stream_dir(spark: SparkSession, name: str) -> str:
+    return os.path.join(shared_dir(spark), "streams", name, new_run_id())
+
+
+def event_stream_exposure(spark: SparkSession, directory: str) -> DataFrame:
+    t = _tables(spark, directory)
+    return ST.exposure_monitor(spark, _first_children(t), IO.table_path(directory, "parental_mh_events"),
+                               _stream_dir(spark, "event_stream_exposure"))
+
+
+def event_latest_upsert(spark: SparkSession, directory: str) -> DataFrame:
+    return ST.upsert_stream(spark, IO.table_path(directory, "parental_mh_events"), "parental_mh_events", "event_id",
+                            _stream_dir(spark, "event_latest_upsert"))
+
+
+def child_record_upsert(spark: SparkSession, directory: str) -> DataFrame:
+    return ST.upsert_stream(spark, IO.table_path(directory, "children_births"), "children_births", "child_id",
+                            _stream_dir(spark, "child_record_upsert"))
+
+
+def assessment_stream_audit(spark: SparkSession, directory: str) -> DataFrame:
+    _, quarantine = ST.validate_assessments(spark, IO.table_path(directory, "education_assessments"),
+                                            _stream_dir(spark, "assessment_stream_audit"))
+    return quarantine
