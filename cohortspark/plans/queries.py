@@ -8,7 +8,7 @@ the operators hold the logic.
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +18,18 @@ from cohortspark.operators import contracts as V
 from cohortspark.operators import cohort as C
 from cohortspark.operators import effects as E
 from cohortspark.operators import exposure as X
+from cohortspark.operators import faults as FT
 from cohortspark.operators import metrics as M
 from cohortspark.operators import models as ML
 from cohortspark.operators import panel as P
 from cohortspark.operators import privacy as PV
 from cohortspark.operators import provenance as PR
 from cohortspark.operators.dedupe import first_copy
+from cohortspark.plans import jobs as J
 from cohortspark.plans import prediction as PJ
 from cohortspark.sources import tables as IO
 from cohortspark.streaming import feeds as ST
-from cohortspark.sources.storage import materialize, new_run_id, shared_dir
+from cohortspark.sources.storage import materialize, new_run_id, publish, read_current, shared_dir
 from cohortspark.sources.tables import SourceTables, read_source_tables
 
 
@@ -458,8 +460,8 @@ def table_privacy_scan(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def privacy_scan_job(spark: SparkSession, directory: str) -> DataFrame:
-    t = read_source_tables(spark, directory)
-    return PV.privacy_findings(PV.text_privacy_scan(t.authored_files), PV.table_privacy_scan(t))
+    """All findings; the release gate itself (failing on any finding) is :func:`jobs.privacy_scan_job`."""
+    return J.privacy_scan_job(spark, directory, fail=False)
 
 
 def file_digests(spark: SparkSession, directory: str) -> DataFrame:
@@ -471,7 +473,7 @@ MANIFEST_CONFIG = {"seed": 20260715, "repository_version": "0.1.0", "rulebook_ve
                    "analysis": {"outcome": "age12_literacy_standardised_score",
                                 "exposure": "maternal_pregnancy_exposure", "true_effect": -0.20,
                                 "min_subgroup_n": 40, "min_subgroup_positive": 8}}
-MANIFEST_TIME = datetime(2026, 7, 15, 0, 0, 0)
+MANIFEST_TIME = datetime(2026, 7, 15, 0, 0, 0, tzinfo=timezone.utc)
 
 
 def run_manifest(spark: SparkSession, directory: str) -> DataFrame:
@@ -506,3 +508,51 @@ def assessment_stream_audit(spark: SparkSession, directory: str) -> DataFrame:
     _, quarantine = ST.validate_assessments(spark, IO.table_path(directory, "education_assessments"),
                                             _stream_dir(spark, "assessment_stream_audit"))
     return quarantine
+
+
+# ------------------------------------------------------------------ planted faults
+
+
+def _plant(spark: SparkSession, directory: str):
+    """Plan faults, write corrupted copies and the manifest as a new run; return (manifest, copies)."""
+    t = read_source_tables(spark, directory)
+    plan = FT.plan_faults(t)
+    root = os.path.join(shared_dir(spark), "faults", new_run_id())
+    copies = {}
+    for name, df in FT.corrupt(t, plan).items():
+        publish(df, os.path.join(root, f"{name}_corrupted"), "1")
+        copies[name] = read_current(spark, os.path.join(root, f"{name}_corrupted"))
+    manifest = FT.manifest_frame(spark, plan)
+    publish(manifest, os.path.join(root, "fault_manifest"), "1")
+    return read_current(spark, os.path.join(root, "fault_manifest")), copies
+
+
+def fault_injection(spark: SparkSession, directory: str) -> DataFrame:
+    manifest, _ = _plant(spark, directory)
+    return manifest
+
+
+def fault_detection(spark: SparkSession, directory: str) -> DataFrame:
+    manifest, copies = _plant(spark, directory)
+    first = first_copy(copies["children_births"])
+    audit = A.linkage_audit(copies, X.exposure_long(first, copies["parental_mh_events"]), ordered=False)
+    return FT.fault_detection(manifest, audit)
+
+
+# ------------------------------------------------------------------ end-to-end jobs
+
+
+def cohort_build(spark: SparkSession, directory: str) -> DataFrame:
+    return J.cohort_build(spark, directory)
+
+
+def linkage_audit_job(spark: SparkSession, directory: str) -> DataFrame:
+    return J.linkage_audit_job(spark, directory)
+
+
+def causal_comparison_job(spark: SparkSession, directory: str) -> DataFrame:
+    return J.causal_comparison_job(spark, directory)
+
+
+def prediction_job(spark: SparkSession, directory: str) -> DataFrame:
+    return PJ.prediction_job(spark, directory)
