@@ -118,37 +118,61 @@ class CohortInputs:
 
 
 def derive_inputs(tables, audit: DataFrame | None = None) -> CohortInputs:
-    """First copies, exposure long/wide, score pivot and the full audit (with exposure-row rules)."""
+    """First copies, exposure long/wide, score pivot and the full audit (with exposure-row rules).
+
+    The exposure tables and the pivot each feed several products, so they are
+    computed once and checkpointed (see :func:`materialize`); the plans built on
+    them then start from stored rows instead of repeating the range join and the
+    assessment aggregation for every consumer.
+    """
     from cohortspark.operators.audit import linkage_audit
+    from cohortspark.sources.storage import materialize
     children_first = first_copy(tables["children_births"])
-    long = X.exposure_long(children_first, tables["parental_mh_events"])
-    wide = X.exposure_wide(children_first, long)
-    pivot = P.score_pivot(tables["education_assessments"])
+    long = materialize(X.exposure_long(children_first, tables["parental_mh_events"]))
+    wide = materialize(X.exposure_wide(children_first, long))
+    pivot = materialize(P.score_pivot(tables["education_assessments"]))
     if audit is None:
         audit = linkage_audit(tables, long, ordered=False)
     return CohortInputs(children_first, long, wide, pivot, audit)
 
 
 def analysis_cohort(tables, inputs: CohortInputs | None = None) -> DataFrame:
-    """One row per distinct child with birth, family, parent, exposure, score, outcome, sibling and eligibility facts."""
+    """One row per distinct child with birth, family, parent, exposure, score, outcome, sibling and eligibility facts.
+
+    Every child-keyed side holds one row per child, so the joins never multiply
+    rows. Columns that are functions of one side (any-parent flags, the label,
+    the score change, eligibility) are computed on the joined row rather than
+    joined in again.
+    """
+    from cohortspark.sources.storage import materialize
     i = inputs or derive_inputs(tables)
     base = typed_children(i.children_first).select(*BIRTH_COLUMNS)
     fam = unique_on(tables["families"].select("family_id", *FAMILY_COLUMNS), "family_id", "family lookup")
     mothers = _parent_ages(tables["parents"], "mother", "maternal_age_at_first_child")
     fathers = _parent_ages(tables["parents"], "father", "paternal_age_at_first_child")
-    wide = i.wide.drop("family_id")
-    any_parent = X.any_parent_exposure(i.wide)
-    labels = P.adverse_trajectory(i.pivot).select("child_id", "adverse_educational_trajectory")
-    change = P.score_change(i.pivot)
+    sizes = X.family_discordance(i.wide).drop("exposure_levels")
+    blocked = materialize(blocked_children(i.audit).withColumn("_blocked", F.lit(True)))
     flag = outcome_flag(i.children_first, tables["offspring_outcomes"])
-    sib = X.sibling_discordance(i.wide).select("child_id", *SIBLING_COLUMNS)
-    elig = eligibility(i.children_first, i.pivot, i.audit)
-    c = (base.join(wide, "child_id", "left").join(any_parent, "child_id", "left")
-         .join(i.pivot, "child_id", "left").join(flag, "child_id", "left").join(labels, "child_id", "left")
-         .join(change, "child_id", "left").join(sib, "child_id", "left").join(elig, "child_id", "left")
-         .join(fam, "family_id", "left").join(mothers, "mother_id", "left").join(fathers, "father_id", "left"))
-    c = c.withColumn("age12_literacy_missing", F.col(P.score_column(12, "literacy")).isNull())
-    c = sibling_flags(c)
+    c = (base.join(i.wide.drop("family_id"), "child_id", "left").join(i.pivot, "child_id", "left")
+         .join(flag, "child_id", "left").join(blocked, "child_id", "left")
+         .join(sizes, "family_id", "left").join(fam, "family_id", "left")
+         .join(mothers, "mother_id", "left").join(fathers, "father_id", "left"))
+    s8, s12 = F.col(P.score_column(8, "literacy")), F.col(P.score_column(12, "literacy"))
+    label = P.adverse_label(s8, s12)
+    b = F.coalesce(F.col("_blocked"), F.lit(False))
+    any_parent = {f"any_parent_{w}_exposure": F.greatest(F.col(f"{X.wide_prefix('mother', w)}_exposure"),
+                                                        F.col(f"{X.wide_prefix('father', w)}_exposure"))
+                  for w in X.WINDOWS}
+    c = c.withColumns({
+        **any_parent,
+        "adverse_educational_trajectory": label,
+        "age8_to_age12_literacy_change": s12 - s8,
+        "age12_literacy_missing": s12.isNull(),
+        "linkage_blocking_issue": b,
+        "conventional_cohort_eligible": s12.isNotNull() & ~b,
+        "prediction_eligible": label.isNotNull() & ~b,
+    })
+    c = sibling_flags(materialize(c.select(*[x for x in COHORT_COLUMNS if x != "sibling_fixed_effects_eligible"])))
     return c.select(*COHORT_COLUMNS)
 
 

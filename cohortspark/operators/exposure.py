@@ -167,22 +167,29 @@ def any_parent_exposure(wide: DataFrame) -> DataFrame:
           for w in WINDOWS])
 
 
-def sibling_discordance(wide: DataFrame, exposure: str = "maternal_pregnancy_exposure") -> DataFrame:
-    """Family size and exposure discordance per child.
+def family_discordance(wide: DataFrame, exposure: str = "maternal_pregnancy_exposure") -> DataFrame:
+    """Per non-null family: children, distinct non-null exposure levels, multi-child and discordant flags.
 
-    Families are exact non-null ``family_id`` values. Sizes and the set of exposure
-    levels are grouped aggregates joined back (partial aggregation keeps a large
-    family from funnelling into one task); the level set is bounded by the flag's values.
+    A grouped aggregate (combined map-side), so a large family never funnels
+    whole into one task; the level set is bounded by the flag's values.
     """
     fam = (wide.filter(F.col("family_id").isNotNull()).groupBy("family_id")
            .agg(F.count(F.lit(1)).alias("sibling_count"),
                 F.size(F.collect_set(exposure)).cast("bigint").alias("exposure_levels")))
-    out = wide.select("child_id", "family_id", exposure).join(fam, "family_id", "left")
     multi = F.col("sibling_count") >= 2
-    return out.select(
-        "child_id", "family_id", exposure, "sibling_count", "exposure_levels",
-        multi.alias("multi_child_family"),
-        (multi & (F.col("exposure_levels") >= 2)).alias("maternal_pregnancy_discordant_family"))
+    return fam.select("family_id", "sibling_count", "exposure_levels", multi.alias("multi_child_family"),
+                      (multi & (F.col("exposure_levels") >= 2)).alias("maternal_pregnancy_discordant_family"))
+
+
+def sibling_discordance(wide: DataFrame, exposure: str = "maternal_pregnancy_exposure") -> DataFrame:
+    """Family size and exposure discordance per child.
+
+    Families are exact non-null ``family_id`` values; the family facts of
+    :func:`family_discordance` are joined back to each child.
+    """
+    out = wide.select("child_id", "family_id", exposure).join(family_discordance(wide, exposure), "family_id", "left")
+    return out.select("child_id", "family_id", exposure, "sibling_count", "exposure_levels", "multi_child_family",
+                      "maternal_pregnancy_discordant_family")
 
 
 def exposure_duplicates(long: DataFrame) -> DataFrame:
