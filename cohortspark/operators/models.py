@@ -292,8 +292,17 @@ def fold_auroc(train_fit, rows: DataFrame) -> float:
 
 @dataclass(frozen=True)
 class GridSpec:
+    """Candidate settings and the solver tolerance of the fold fits.
+
+    Fold fits only feed a rank metric (AUROC), which a looser logistic
+    tolerance leaves unchanged, so tuning stops the solver earlier than the
+    final fit does.
+    """
+
     penalties: tuple[float, ...] = (0.5, 1.0)
     depths: tuple[int, ...] = (4, 5)
+    fold_tol: float = 1e-6
+    fold_max_iter: int = 300
 
 
 def grid_search(folded: DataFrame, spec: GridSpec = GridSpec()) -> list[tuple[str, str, float, float]]:
@@ -305,7 +314,8 @@ def grid_search(folded: DataFrame, spec: GridSpec = GridSpec()) -> list[tuple[st
     rows = folded.cache()
     out = []
     for c in spec.penalties:
-        out.append(("logistic", "C", float(c), fold_auroc(lambda t, c=c: fit_logistic(t, c), rows)))
+        out.append(("logistic", "C", float(c), fold_auroc(
+            lambda t, c=c: fit_logistic(t, c, max_iter=spec.fold_max_iter, tol=spec.fold_tol), rows)))
     for d in spec.depths:
         out.append(("boosted", "max_depth", float(d), fold_auroc(lambda t, d=d: fit_boosted(t, d), rows)))
     return out

@@ -82,8 +82,11 @@ def exact_quantiles(df: DataFrame, value: str, probs: Iterable[float],
     values). Returns one row per group and ``q``: group columns, ``q``, ``value``
     (null when the group has no values).
     """
+    from cohortspark.sources.storage import materialize
     g = list(group_cols)
-    counts = ordered_counts(df, value, {"n": F.lit(1)}, g, buckets=buckets)
+    # The running counts (one row per distinct value) feed three branches below;
+    # computing them once keeps each branch from repeating the bucketed sort.
+    counts = materialize(ordered_counts(df, value, {"n": F.lit(1)}, g, buckets=buckets))
     qs = F.array(*[F.lit(float(q)) for q in probs])
     totals = counts.select(*g, "total_n").distinct()
     wanted = totals.select(*g, "total_n", F.explode(qs).alias("q")).withColumn(
