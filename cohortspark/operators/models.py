@@ -278,12 +278,18 @@ def score(model: PipelineModel, df: DataFrame, name: str = "p") -> DataFrame:
     return out.select(*df.columns, vector_to_array("probability")[1].alias(name))
 
 
-def fold_auroc(train_fit, rows: DataFrame) -> float:
-    """Mean over folds of held-out AUROC for a fitting function ``train_fit(train) -> model``."""
+def fold_auroc(train_fit, rows: DataFrame, preps: dict | None = None) -> float:
+    """Mean over folds of held-out AUROC for a fitting function ``train_fit(train, prep) -> model``.
+
+    ``preps`` maps a fold to the preprocessing fitted on the other folds' rows;
+    missing folds are fitted here.
+    """
     aucs = []
     folds = sorted(r[0] for r in rows.select("fold").distinct().collect())
     for f in folds:
-        model = train_fit(rows.filter(F.col("fold") != f))
+        train = rows.filter(F.col("fold") != f)
+        prep = (preps or {}).get(f) or Preprocessing.fit(train)
+        model = train_fit(train, prep)
         held = score(model, rows.filter(F.col("fold") == f))
         aucs.append(rank_metrics(held, LABEL, "p").collect()[0]["auroc"])
     valid = [a for a in aucs if a is not None]
@@ -308,16 +314,19 @@ class GridSpec:
 def grid_search(folded: DataFrame, spec: GridSpec = GridSpec()) -> list[tuple[str, str, float, float]]:
     """(model, parameter, value, mean fold AUROC) for every candidate setting.
 
-    Preprocessing is refitted inside each fold, so no fold sees its held-out
-    rows' constants. Data is cached once for the repeated fits.
+    Preprocessing is fitted inside each fold, once per fold and shared by all
+    settings, so no fold sees its held-out rows' constants. Data is cached once
+    for the repeated fits.
     """
     rows = folded.cache()
+    folds = sorted(r[0] for r in rows.select("fold").distinct().collect())
+    preps = {f: Preprocessing.fit(rows.filter(F.col("fold") != f)) for f in folds}
     out = []
     for c in spec.penalties:
         out.append(("logistic", "C", float(c), fold_auroc(
-            lambda t, c=c: fit_logistic(t, c, max_iter=spec.fold_max_iter, tol=spec.fold_tol), rows)))
+            lambda t, p, c=c: fit_logistic(t, c, p, max_iter=spec.fold_max_iter, tol=spec.fold_tol), rows, preps)))
     for d in spec.depths:
-        out.append(("boosted", "max_depth", float(d), fold_auroc(lambda t, d=d: fit_boosted(t, d), rows)))
+        out.append(("boosted", "max_depth", float(d), fold_auroc(lambda t, p, d=d: fit_boosted(t, d, p), rows, preps)))
     return out
 
 
