@@ -7,7 +7,8 @@ of their child's windows. The join is on the parent key with the date range in
 the join condition; events are first reduced to one row per (parent, day) with
 a multiplicity, so repeated deliveries are combined before the shuffle, and the
 per-window totals are grouped by keys that include the join key, so the
-aggregate reuses the join's partitioning instead of shuffling again.
+aggregate reuses the join's partitioning instead of shuffling again. Windows of
+unknown parents skip the join, and hot parents are split into salted buckets.
 """
 
 from __future__ import annotations
@@ -127,25 +128,57 @@ def event_days(events: DataFrame) -> DataFrame:
             .groupBy("parent_id", "event_day").agg(F.count(F.lit(1)).alias("n_events")))
 
 
+def _parent_salts(keyed_windows: DataFrame, hot_parent_windows: int) -> DataFrame:
+    """Parents with more than ``hot_parent_windows`` windows and how many buckets to split them into.
+
+    A map-side combined count per parent, so a hot parent never funnels raw rows
+    into one task. At most (windows / ``hot_parent_windows``) rows come out, which
+    is the size bound that makes broadcasting this table safe.
+    """
+    return (keyed_windows.groupBy("parent_id").agg(F.count(F.lit(1)).alias("_n"))
+            .filter(F.col("_n") > hot_parent_windows)
+            .select("parent_id", F.ceil(F.col("_n") / F.lit(hot_parent_windows)).cast("int").alias("_salts")))
+
+
 def exposure_long(children: DataFrame, events: DataFrame, spec: WindowSpec = DEFAULT_WINDOWS,
-                  on_invalid: str = "skip") -> DataFrame:
+                  on_invalid: str = "skip", hot_parent_windows: int = 100_000) -> DataFrame:
     """Event count, 0/1 flag and first event date per child, parent role and window.
 
     ``children`` holds one row per child. Every event row counts, repeats included;
     one event can count for several children sharing a parent.
+
+    Windows without a parent key cannot match and skip the join. A parent with
+    more than ``hot_parent_windows`` windows (a placeholder key, say) has its
+    windows spread over several buckets by a hash of the child, and its event
+    days, at most one row per calendar day, are copied into each bucket, so no
+    single task joins and aggregates a hot parent alone. Each window lands in
+    exactly one bucket and sees all of its parent's days, so totals are exact.
     """
+    if hot_parent_windows < 1:
+        raise ValueError("hot_parent_windows must be positive")
     w = child_windows(children, spec, on_invalid)
-    ev = event_days(events)
-    cond = ((w["parent_id"] == ev["parent_id"])
-            & (ev["event_day"] >= w["window_start"]) & (ev["event_day"] <= w["window_end"]))
-    joined = w.join(ev, cond, "left").select(w["*"], ev["event_day"], ev["n_events"])
-    keys = ["parent_id", "child_id", "parent_role", "window", "family_id", "window_start", "window_end"]
+    unkeyed = w.filter(F.col("parent_id").isNull()).withColumns(
+        {"event_count": F.lit(0).cast("bigint"), "first_event_date": F.lit(None).cast("date")})
+    keyed = w.filter(F.col("parent_id").isNotNull())
+    salts = F.broadcast(_parent_salts(keyed, hot_parent_windows))
+    n_salts = F.coalesce(F.col("_salts"), F.lit(1))
+    ws = (keyed.join(salts, "parent_id", "left")
+          .withColumn("_salt", F.pmod(F.xxhash64("child_id", "parent_role", "window"), n_salts).cast("int"))
+          .drop("_salts"))
+    ev = (event_days(events).join(salts, "parent_id", "left")
+          .withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop("_salts"))
+    cond = ((ws["parent_id"] == ev["parent_id"]) & (ws["_salt"] == ev["_salt"])
+            & (ev["event_day"] >= ws["window_start"]) & (ev["event_day"] <= ws["window_end"]))
+    joined = ws.join(ev, cond, "left").select(ws["*"], ev["event_day"], ev["n_events"])
+    keys = ["parent_id", "_salt", "child_id", "parent_role", "window", "family_id", "window_start", "window_end"]
     counted = joined.groupBy(*keys).agg(
         F.coalesce(F.sum("n_events"), F.lit(0)).cast("bigint").alias("event_count"),
         F.min("event_day").alias("first_event_date"))
-    return counted.select(
-        "child_id", "family_id", "parent_id", "parent_role", "window", "window_start", "window_end",
-        "event_count", (F.col("event_count") > 0).cast("int").alias("binary_exposure"), "first_event_date")
+    order = ["child_id", "family_id", "parent_id", "parent_role", "window", "window_start", "window_end",
+             "event_count", "first_event_date"]
+    both = counted.select(*order).unionByName(unkeyed.select(*order))
+    return both.select(*order[:-1], (F.col("event_count") > 0).cast("int").alias("binary_exposure"),
+                       "first_event_date")
 
 
 def exposure_wide(children: DataFrame, long: DataFrame) -> DataFrame:
