@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.common import bounded
+from cohortspark.llm.hashing import HashedTexts
 from cohortspark.llm.labelled import fit_in_task, labelled_sample, logistic_fit, sigmoid
 
 SYMBOLS = "#*$%&|<>"
@@ -26,74 +27,22 @@ WORD_GRAMS = (1, 2)
 REPEAT = 5
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit integers evenly, so that sums and products of them hardly collide."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-class HashedTexts:
-    """Hashed words and n-grams of several texts at once."""
-
-    def __init__(self, texts: list[str]):
-        # A line feed after each text keeps words and n-grams within it.
-        self.codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
-        self.starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        gap = (self.codes == 32) | (self.codes - np.uint32(9) < 5)
-        edges = np.flatnonzero(np.diff(gap, prepend=True))
-        self.begins, ends = edges[::2], edges[1::2]
-        self.lengths = ends - self.begins
-        self.word_starts = np.searchsorted(self.begins, self.starts)
-        letters = np.flatnonzero(~gap)
-        place = letters - np.repeat(self.begins, self.lengths)
-        terms = _mix((self.codes[letters].astype(np.uint64) << np.uint64(32)) + place.astype(np.uint64))
-        self.words = np.add.reduceat(terms, np.cumsum(self.lengths) - self.lengths) if len(self.begins) else terms
-
-    def n_words(self) -> np.ndarray:
-        return np.diff(self.word_starts)
-
-    def per_text(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Sums of ``values`` over each text's range."""
-        total = np.concatenate([[0], np.cumsum(values)])
-        return total[starts[1:]] - total[starts[:-1]]
-
-    def repeated_words(self) -> np.ndarray:
-        """Per text, the words that lie in a run of ``REPEAT`` words that the text holds twice or more."""
-        n = len(self.words) - REPEAT + 1
-        if n < 1:
-            return np.zeros(len(self.starts) - 1, np.int64)
-        text = np.repeat(np.arange(len(self.starts) - 1), self.n_words())
-        runs = _mix(text[:n].astype(np.uint64))
-        for i in range(REPEAT):
-            runs = _mix(runs + self.words[i:n + i])
-        inside = np.flatnonzero(text[:n] == text[REPEAT - 1:])
-        runs = runs[inside]
-        order = np.argsort(runs)
-        same = runs[order[1:]] == runs[order[:-1]]
-        twice = np.zeros(len(runs), bool)
-        twice[order[1:][same]] = twice[order[:-1][same]] = True
-        covered = np.zeros(len(self.words) + 1, np.int64)
-        np.add.at(covered, inside[twice], 1)
-        np.add.at(covered, inside[twice] + REPEAT, -1)
-        return self.per_text(np.cumsum(covered[:-1]) > 0, self.word_starts)
-
-    def grams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each kind of n-gram, bucket numbers in text order and the place where each text's begin."""
-        for values, starts, sizes in ((self.codes, self.starts, CHARACTER_GRAMS), (self.words, self.word_starts, WORD_GRAMS)):
-            values = (values if values is self.words else values.astype(np.uint64)) + np.uint64(1)
-            for size in sizes:
-                grams = np.zeros(len(values), np.uint64)
-                for i in range(size):
-                    grams[:len(values) - i] = grams[:len(values) - i] * np.uint64(0x9E3779B97F4A7C15) + values[i:]
-                grams = (grams * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - 17)
-                yield grams.astype(np.int64), starts
+def _grams(hashed: HashedTexts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of n-gram, bucket numbers in text order and the place where each text's begin."""
+    for values, starts, sizes in ((hashed.codes, hashed.starts, CHARACTER_GRAMS), (hashed.words, hashed.word_starts, WORD_GRAMS)):
+        values = (values if values is hashed.words else values.astype(np.uint64)) + np.uint64(1)
+        for size in sizes:
+            grams = np.zeros(len(values), np.uint64)
+            for i in range(size):
+                grams[:len(values) - i] = grams[:len(values) - i] * np.uint64(0x9E3779B97F4A7C15) + values[i:]
+            grams = (grams * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - 17)
+            yield grams.astype(np.int64), starts
 
 
 def _frequencies(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows, buckets and square roots of shares of every n-gram kind, for training."""
+    """Rows, buckets and shares of every n-gram kind, for training."""
     hashed = HashedTexts(texts)
-    for kind, (grams, starts) in enumerate(hashed.grams()):
+    for kind, (grams, starts) in enumerate(_grams(hashed)):
         counts = np.diff(starts)
         rows = np.repeat(np.arange(len(texts)), counts)
         yield rows, grams + kind * BUCKETS, 1 / np.maximum(counts, 1)[rows]
@@ -140,12 +89,12 @@ def _assess(texts: list[str], model: np.ndarray | None) -> list[np.ndarray]:
     good = np.ones(len(texts))
     if model is not None:
         margin = np.zeros(len(texts))
-        for kind, (grams, starts) in enumerate(hashed.grams()):
+        for kind, (grams, starts) in enumerate(_grams(hashed)):
             margin += hashed.per_text(model[kind * BUCKETS:][grams], starts) / np.maximum(np.diff(starts), 1)
         good = sigmoid(margin * model[-2] + model[-1])
     return [hashed.n_words(), hashed.per_text(hashed.lengths, hashed.word_starts),
             np.array([sum(map(t.count, SYMBOLS)) for t in texts], np.int64),
-            np.array([_repeated_lines(t) for t in texts], np.int64), hashed.repeated_words(), good]
+            np.array([_repeated_lines(t) for t in texts], np.int64), hashed.repeated_words(REPEAT), good]
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, least_words: int = 10,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm import bpe, mixing, packing, quality, sharding, surrogates, toxicity
+from cohortspark.llm import bpe, mixing, neighbours, packing, pages, quality, sharding, similarity, surrogates, toxicity
 from cohortspark.llm.common import read
 
 
@@ -52,3 +52,18 @@ def surrogate_documents(spark: SparkSession, directory: str) -> DataFrame:
     """
     return surrogates.replace_personal_data(read(spark, directory, "documents"),
                                             spark.conf.get("cohortspark.surrogate.key", "unset"))
+
+
+def similar_documents(spark: SparkSession, directory: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return similarity.similar_documents(read(spark, directory, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, directory: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return neighbours.nearest_vectors(read(spark, directory, "embeddings"))
+
+
+def main_text(spark: SparkSession, directory: str) -> DataFrame:
+    """The article text of every page and its length."""
+    return pages.extract_main_text(read(spark, directory, "pages")).withColumn("n_chars", F.length("text").cast("long"))
