@@ -112,7 +112,7 @@ def _blocks(members: DataFrame, group: str) -> DataFrame:
     others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda b: (b != own) | (blocks == 1))
     return (members.join(sizes, group)
             .withColumn("_other", F.explode(others))
-            .withColumn("pair", F.least(own, "_other") * (1 << 30) + F.greatest(own, "_other")).drop("_n", "_other"))
+            .withColumn("pair", F.least(own, "_other").cast("long") * (1 << 31) + F.greatest(own, "_other")).drop("_n", "_other"))
 
 
 def _links(members: DataFrame, group: str, compare: Callable[[pa.Table], np.ndarray]) -> DataFrame:
