@@ -24,6 +24,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ END_OF_WORD = "</w>"
 LAST = 0x20000
 NEVER = 1 << 60
 #: Entries that each of a Python worker's memories may hold before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -66,7 +67,7 @@ class WordEncoder:
             parts.setdefault(vocabulary[left + right], (*pair, rank))
         self.parts = parts
         self.edges: tuple[dict, dict] = ({}, {})
-        self.known: dict[tuple[int, int], bool] = {}
+        self.known: dict[int, bool] = {}
         self.automaton = ahocorasick.Automaton()
         for form, token in self.vocabulary.items():
             if token in parts or len(form) == 1:
@@ -112,10 +113,10 @@ class WordEncoder:
             if at == done:
                 continue
             if length <= at:
-                pair = tokens[at + 1 - length], token
-                fits = known.get(pair)
+                before = tokens[at + 1 - length]
+                fits = known.get(before << 32 | token)
                 if fits is None:
-                    fits = known[pair] = self.compatible(*pair)
+                    fits = known[before << 32 | token] = self.compatible(before, token)
                 if not fits:
                     continue
             tokens.append(token)
@@ -136,7 +137,7 @@ class Tokenizer:
         spec = json.loads(definition)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.words = WordEncoder(spec["model"]["vocab"], spec["model"]["merges"])
-        self.tokens = {i: t for t, i in {**spec["model"]["vocab"], **self.special}.items()}
+        self.tokens = pa.array(sorted(named := {**spec["model"]["vocab"], **self.special}, key=named.get))
         self.bytes = str.maketrans({chr(b): c for b, c in byte_characters().items()})
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
@@ -169,9 +170,10 @@ class Tokenizer:
         spans = self.spans.findall(text) if regex.search("[\x1c-\x1f]", text) else text.split()
         return b"".join(map(self.memory.__getitem__, spans))
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """Token strings joined by spaces: the vocabulary names no decoder that would join them otherwise."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+        tokens = pa.ListArray.from_arrays(ids.offsets, self.tokens.take(ids.values))
+        return pc.fill_null(pc.binary_join(tokens, " "), "")
 
 
 @lru_cache(maxsize=2)
@@ -185,56 +187,34 @@ def read_definition(path: str | None = None) -> str:
         return f.read()
 
 
-def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """doc_id and token_ids (array of int) of every whole text.
+def encode_documents(docs: DataFrame, path: str | None = None, decoded: bool = False) -> DataFrame:
+    """doc_id and token_ids (array of int) of every whole text, and on request ``decoded``, the ids' own text.
 
-    A null or empty text, or one of white space only, has no ids. Repeated
-    rows are each encoded; an empty table gives no rows. Other columns of the
-    table are ignored, whatever their names. The tokenizer file is read on the
-    driver and sent to the tasks, since its size does not depend on the data.
+    A null or empty text, or one of white space only, has no ids and decodes to
+    the empty text. Repeated rows are each encoded; an empty table gives no rows.
+    Other columns of the table are ignored, whatever their names. The tokenizer
+    file is read on the driver and sent to the tasks, since its size does not
+    depend on the data.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(path))
+    fields = [docs.schema["doc_id"], T.StructField("token_ids", T.ArrayType(T.IntegerType()))]
+    fields += [T.StructField("decoded", T.StringType())] * decoded
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", 2 << 20):
             ids = [tokenizer.encode(t) if t else b"" for t in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
-            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)],
-                names=["doc_id", "token_ids"])
+            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            columns = [batch.column("doc_id"), lists] + ([tokenizer.decode(lists)] if decoded else [])
+            yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in fields])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, T.StructType([docs.schema["doc_id"], T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
-
-
-def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
-    """doc_id, token_ids and decoded (string) of encoded documents; no ids give the empty string."""
-    definition = encoded.sparkSession.sparkContext.broadcast(read_definition(path))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition.value)
-        for batch in batches:
-            start = held = 0
-            sizes = [len(x) if x.is_valid else 0 for x in batch.column("token_ids")]
-            for i, n in enumerate([*sizes, 0]):
-                if i == batch.num_rows or held and held + n > 2_000_000:
-                    part = batch.slice(start, i - start)
-                    if part.num_rows:
-                        text = [tokenizer.decode(x or []) for x in part.column("token_ids").to_pylist()]
-                        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(text, pa.string())],
-                                                         names=["doc_id", "token_ids", "decoded"])
-                    start, held = i, 0
-                held += n
-
-    chosen = encoded.select("doc_id", "token_ids")
-    return chosen.mapInArrow(run, T.StructType([*chosen.schema.fields, T.StructField("decoded", T.StringType())]))
+    return docs.select("doc_id", "text").mapInArrow(run, T.StructType(fields))
 
 
 def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Per document: doc_id, n_tokens, and SHA-256 digests of the ids joined by spaces and of the decoded text."""
-    return decode_documents(encode_documents(docs, path), path).select(
+    return encode_documents(docs, path, decoded=True).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
