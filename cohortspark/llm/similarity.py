@@ -193,8 +193,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Words are lower-cased from A to Z only. A text with fewer than five words has
     one shingle, all its words; null texts and texts without words have none and
     link with nothing. Documents with equal sets are linked and compared as one.
-    Rows that repeat a doc_id come back as often; an empty table gives no rows;
-    other columns are ignored.
+    Rows that repeat a doc_id come back as often, and are one document to links;
+    an empty table gives no rows; other columns are ignored.
     """
     signed = stored(_signed(docs), "signed")
     sets = ["digest", "digest2", "n_shingles"]
@@ -207,8 +207,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                     .select("doc_id", F.min("doc_id").over(same).alias("head"), F.max("doc_id").over(same).alias("_last"))
                     .where("head != _last").select("doc_id", "head").distinct(), "signature-groups")
     members = (shared.join(copies, "doc_id", "left_anti")
-               .join(signed.select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"]), "doc_id"))
-    near = connected(_links(members, "head", _maybe_similar))
+               .join(signed.select("doc_id", "n_shingles", "sketch"), "doc_id"))
+    near = stored(connected(_links(members, "head", _maybe_similar)), "near-groups")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", 2 << 20):
@@ -220,7 +220,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                 names=["doc_id", "component", "shingles"])
 
     whole = (docs.select(F.col("doc_id").cast("long"), "text").join(near.withColumnRenamed("node", "doc_id"), "doc_id")
-             .dropDuplicates(["doc_id"]).mapInArrow(run, "doc_id bigint, component bigint, shingles array<bigint>"))
+             .mapInArrow(run, "doc_id bigint, component bigint, shingles array<bigint>"))
     links = _links(whole, "component", _similar)
     groups = connected(links.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
     return (signed.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
