@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortspark.llm.common import DOCUMENT_COLUMNS, bounded, stored
 from cohortspark.llm.components import connected
@@ -57,6 +58,8 @@ def most_different(a, b):
 def signatures(shingles: np.ndarray) -> np.ndarray:
     """Signatures of one set, in its own band and, if it can be similar to larger sets there, in the next."""
     n = len(shingles)
+    if not n:
+        return np.zeros(0, np.int64)
     own = (n - 1).bit_length()
     found = []
     for band in (own, own + 1):
@@ -86,22 +89,28 @@ def sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
-def _signed(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, digest of the set, sketch and signatures of every document."""
+def _sets(docs: DataFrame, schema: str, columns: Callable[[list[np.ndarray]], list[pa.Array]]) -> DataFrame:
+    """The columns of ``docs`` but text, and what ``columns`` makes of the texts' shingle sets."""
+    kept = [c for c in docs.columns if c != "text"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", 2 << 20):
-            sets = shingle_sets([t or "" for t in batch.column("text").to_pylist()])
-            signed = [signatures(s) if len(s) else np.zeros(0, np.int64) for s in sets]
-            ends = np.cumsum([0, *map(len, signed)]).astype(np.int32)
-            digest = lambda salt: pa.array([int(mix(s + np.uint64(salt)).sum().view(np.int64)) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), digest(1), digest(2),
-                 pa.array([sketch(s) for s in sets], pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(signed) if signed else []))],
-                names=["doc_id", "n_shingles", "digest", "digest2", "sketch", "signatures"])
+            made = columns(shingle_sets([t or "" for t in batch.column("text").to_pylist()]))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *made], names=names)
+
+    added = T.StructType.fromDDL(schema)
+    names = [*kept, *added.names]
+    return docs.mapInArrow(run, T.StructType([*(docs.schema[c] for c in kept), *added]))
+
+
+def _lists(values: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *(v.view(np.int64) for v in values)])))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, digest bigint, digest2 bigint, sketch binary, signatures array<bigint>")
+
+def _described(sets: list[np.ndarray]) -> list[pa.Array]:
+    digest = lambda salt: pa.array([int(mix(s + np.uint64(salt)).sum().view(np.int64)) for s in sets], pa.int64())
+    return [pa.array([len(s) for s in sets], pa.int64()), digest(1), digest(2), pa.array(map(sketch, sets), pa.binary())]
 
 
 def _blocks(members: DataFrame, group: str) -> DataFrame:
@@ -196,31 +205,25 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Rows that repeat a doc_id come back as often, and are one document to links;
     an empty table gives no rows; other columns are ignored.
     """
-    signed = stored(_signed(docs), "signed")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    signed = stored(_sets(texts, "n_shingles bigint, digest bigint, digest2 bigint, sketch binary", _described), "sets")
     sets = ["digest", "digest2", "n_shingles"]
     first = stored(signed.where("n_shingles > 0").groupBy(*sets).agg(F.min("doc_id").alias("first")), "distinct-sets")
     copies = stored(signed.where("n_shingles > 0").select("doc_id", *sets).join(first, sets)
                     .where("doc_id != first").select("doc_id", "first").distinct(), "copies")
 
+    # Signatures are many and used once, so they are made on the way to the shuffle instead of being stored.
     same = Window.partitionBy("signature")
-    shared = stored(signed.select("doc_id", F.explode("signatures").alias("signature"))
+    shared = stored(_sets(texts, "signatures array<bigint>", lambda found: [_lists([signatures(s) for s in found])])
+                    .select("doc_id", F.explode("signatures").alias("signature"))
                     .select("doc_id", F.min("doc_id").over(same).alias("head"), F.max("doc_id").over(same).alias("_last"))
                     .where("head != _last").select("doc_id", "head").distinct(), "signature-groups")
     members = (shared.join(copies, "doc_id", "left_anti")
                .join(signed.select("doc_id", "n_shingles", "sketch"), "doc_id"))
     near = stored(connected(_links(members, "head", _maybe_similar)), "near-groups")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", 2 << 20):
-            found = shingle_sets([t or "" for t in batch.column("text").to_pylist()])
-            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("component"),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64)))],
-                names=["doc_id", "component", "shingles"])
-
-    whole = (docs.select(F.col("doc_id").cast("long"), "text").join(near.withColumnRenamed("node", "doc_id"), "doc_id")
-             .mapInArrow(run, "doc_id bigint, component bigint, shingles array<bigint>"))
+    whole = _sets(texts.join(near.withColumnRenamed("node", "doc_id"), "doc_id"), "shingles array<bigint>",
+                  lambda found: [_lists(found)])
     links = _links(whole, "component", _similar)
     groups = connected(links.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
     return (signed.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
