@@ -32,7 +32,6 @@ from cohortspark.llm.components import connected
 from cohortspark.llm.hashing import HashedTexts, mix
 
 SHINGLE = 5
-SKETCH_BITS = 1024
 #: Documents of a group that one task compares with as many others.
 BLOCK = 1000
 
@@ -83,9 +82,11 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
 def sketch(shingles: np.ndarray) -> bytes:
     """For each of the sketch's bits, whether an odd number of shingles fall on it.
 
-    Two sketches differ in no more bits than the sets differ in shingles.
+    Two sketches differ in no more bits than the sets differ in shingles. There
+    are four bits or more to a shingle; a longer sketch folds into a shorter one.
     """
-    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    bits = max(1024, 4 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
@@ -169,9 +170,14 @@ def _links(members: DataFrame, group: str, compare: Callable[[pa.Table], np.ndar
 def _maybe_similar(rows: pa.Table) -> np.ndarray:
     """Pairs whose sizes and sketches allow them to be similar."""
     n = rows.column("n_shingles").to_numpy()
-    bits = np.unpackbits(np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8)).reshape(len(n), -1).astype(np.float32)
-    ones = bits.sum(axis=1)
-    differ = ones[:, None] + ones[None, :] - 2 * bits @ bits.T
+    sketches = [np.frombuffer(s, np.uint8) for s in rows.column("sketch").to_pylist()]
+    width = min(map(len, sketches))
+    folded = np.stack([np.bitwise_xor.reduce(s.reshape(-1, width)) for s in sketches])
+    differ = np.zeros((len(n), len(n)), np.float32)
+    for at in range(0, width, 512):
+        bits = np.unpackbits(folded[:, at:at + 512], axis=1).astype(np.float32)
+        ones = bits.sum(axis=1)
+        differ += ones[:, None] + ones[None, :] - 2 * bits @ bits.T
     return (differ <= most_different(n[:, None], n[None, :])) & (4 * np.minimum.outer(n, n) >= 3 * np.maximum.outer(n, n))
 
 
