@@ -206,7 +206,7 @@ def audit_child_keys(children: DataFrame, families: DataFrame) -> DataFrame:
     first = first_copy(children)
     fam_keys = families.select(F.col("family_id").alias("_fam")).distinct()
     joined = first.join(fam_keys, first["family_id"] == fam_keys["_fam"], "left")
-    blank = F.col("family_id").isNull() | (F.trim(F.col("family_id")) == "")
+    blank = F.col("family_id").isNull() | F.col("family_id").rlike(r"(?U)^\s*$")
     key002 = _emit(joined, [
         _issue("KEY002", blank, F.col("child_id"), "family_id", display_value("family_id"),
                child_id=F.col("child_id")),

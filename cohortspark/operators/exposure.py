@@ -241,6 +241,29 @@ def exposure_prevalence(long: DataFrame) -> DataFrame:
                     "total_events"))
 
 
+SEVERITIES = ("mild", "moderate", "severe", "uncoded")
+
+
+def exposure_by_severity(children: DataFrame, events: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Exposure prevalence for the events of each reviewed severity; ``children`` holds one row a child.
+
+    An event takes the severity of its latest review. Events without a review, or
+    with a word that is no severity, are uncoded. Every severity has a row for
+    each role and window, so a child can count under several.
+    """
+    latest = reviews.groupBy("event_id").agg(
+        F.max_by(F.lower(F.trim("reviewed_severity")), F.struct("record_created_at", "severity_code_id")).alias("_s"))
+    known = F.col("_s").isin(*SEVERITIES[:-1])
+    coded = events.join(latest, "event_id", "left").withColumn("_s", F.when(known, F.col("_s")).otherwise("uncoded"))
+    out = None
+    for severity in SEVERITIES:
+        part = exposure_prevalence(exposure_long(children, coded.where(F.col("_s") == severity).drop("_s")))
+        part = part.select("parent_role", "window", F.lit(severity).alias("severity"), "n_children",
+                           "exposed_children", "prevalence", "total_events")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def family_timeline(long: DataFrame, discordance: DataFrame) -> DataFrame:
     """Exposure rows of the discordant family with the least family id.
 

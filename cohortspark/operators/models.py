@@ -263,9 +263,9 @@ def logistic_terms(model: PipelineModel, prep: Preprocessing) -> list[tuple[str,
 
 def fit_boosted(train: DataFrame, depth: int = 4, prep: Preprocessing | None = None, rounds: int = 70,
                 rate: float = 0.08, seed: int = 20260715, validation_share: float = 0.1) -> PipelineModel:
-    """Gradient-boosted trees on unscaled, imputed features, stopping early on a held-out 10%."""
+    """Gradient-boosted trees on unscaled, imputed features, stopping early on a tenth of the families."""
     prep = prep or Preprocessing.fit(train)
-    held = (seeded_hash(seed + 7, F.col("child_id")) % 1000) < int(validation_share * 1000)
+    held = (seeded_hash(seed + 7, F.col("family_id")) % 1000) < int(validation_share * 1000)
     data = train.withColumn("_validation", held)
     gbt = GBTClassifier(featuresCol="features", labelCol=LABEL, maxIter=rounds, stepSize=rate, maxDepth=depth,
                         validationIndicatorCol="_validation", validationTol=1e-4, seed=seed)
@@ -298,17 +298,10 @@ def fold_auroc(train_fit, rows: DataFrame, preps: dict | None = None) -> float:
 
 @dataclass(frozen=True)
 class GridSpec:
-    """Candidate settings and the solver tolerance of the fold fits.
-
-    Fold fits only feed a rank metric (AUROC), which a looser logistic
-    tolerance leaves unchanged, so tuning stops the solver earlier than the
-    final fit does.
-    """
+    """Candidate settings. Fold fits use the solver settings of the final fit."""
 
     penalties: tuple[float, ...] = (0.5, 1.0)
     depths: tuple[int, ...] = (4, 5)
-    fold_tol: float = 1e-6
-    fold_max_iter: int = 300
 
 
 def grid_search(folded: DataFrame, spec: GridSpec = GridSpec()) -> list[tuple[str, str, float, float]]:
@@ -324,7 +317,7 @@ def grid_search(folded: DataFrame, spec: GridSpec = GridSpec()) -> list[tuple[st
     out = []
     for c in spec.penalties:
         out.append(("logistic", "C", float(c), fold_auroc(
-            lambda t, p, c=c: fit_logistic(t, c, p, max_iter=spec.fold_max_iter, tol=spec.fold_tol), rows, preps)))
+            lambda t, p, c=c: fit_logistic(t, c, p), rows, preps)))
     for d in spec.depths:
         out.append(("boosted", "max_depth", float(d), fold_auroc(lambda t, p, d=d: fit_boosted(t, d, p), rows, preps)))
     return out

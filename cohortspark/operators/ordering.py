@@ -97,6 +97,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Iterable[float],
     # Order statistic j is the value whose running count first exceeds j.
     cond = [F.col(f"_g_{c}").eqNullSafe(F.col(c)) for c in g] + [
         F.col("cum_n") - F.col("n") <= F.col("_j"), F.col("_j") < F.col("cum_n")]
+    if not g:
+        ranks = F.broadcast(ranks)  # two rows a probability
     stats = ranks.join(counts.select(*g, value, "n", "cum_n"), cond, "inner").select(
         *[F.col(f"_g_{c}").alias(c) for c in g], "_j", F.col(value).alias("_v"))
     lo = stats.select(*g, F.col("_j").alias("_lo"), F.col("_v").alias("_vlo"))

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.functions.columns import valid_date
 from cohortspark.sources.schemas import ASSESSMENT_AGES, ASSESSMENT_DOMAINS
 
 Z95 = 1.96
@@ -136,3 +137,27 @@ def score_percentiles_approx(assessments: DataFrame, probs: Sequence[float] = (0
     names = [f"p{int(round(p * 100))}" for p in probs]
     return g.select("assessment_age_years", "assessment_domain", "n",
                     *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+
+
+def attrition_by_exposure(children: DataFrame, wide: DataFrame, follow_up: DataFrame, until: str = "2026-06-30",
+                          ages: tuple[int, ...] = (8, 10, 12, 14)) -> DataFrame:
+    """Children lost to follow-up before each assessment age, by maternal pregnancy exposure.
+
+    ``children`` holds one row a child. Those who reach the age by ``until`` count.
+    The latest follow-up row tells when a child's follow-up ends; without one, or
+    with an unreadable date, the end is unknown and left out of the share.
+    """
+    ends = (follow_up.groupBy("child_id")
+            .agg(F.max_by("follow_up_end_date", F.struct("record_created_at", "follow_up_id")).alias("_end"))
+            .select("child_id", valid_date("_end").alias("_end")))
+    days = lambda later, earlier: F.datediff(later, earlier)
+    reached = F.col("assessment_age_years") * 365.25
+    rows = (children.select("child_id", valid_date("birth_date").alias("_birth")).where("_birth is not null")
+            .join(wide.select("child_id", "maternal_pregnancy_exposure"), "child_id", "left").join(ends, "child_id", "left")
+            .withColumn("assessment_age_years", F.explode(F.array(*[F.lit(a).cast("long") for a in ages])))
+            .where(days(F.lit(until).cast("date"), F.col("_birth")) >= reached))
+    counted = rows.groupBy("assessment_age_years", F.col("maternal_pregnancy_exposure").cast("int").alias("maternal_pregnancy_exposure")).agg(
+        F.count(F.lit(1)).alias("n_children"), F.count_if(F.col("_end").isNull()).alias("n_unknown"),
+        F.count_if(days(F.col("_end"), F.col("_birth")) < reached).alias("n_lost"))
+    known = F.col("n_children") - F.col("n_unknown")
+    return counted.withColumn("lost_share", F.when(known > 0, F.col("n_lost") / known))

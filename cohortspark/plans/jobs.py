@@ -26,7 +26,7 @@ from cohortspark.operators import privacy as PV
 from cohortspark.operators import provenance as PR
 from cohortspark.operators.dedupe import first_copy
 from cohortspark.sources.storage import materialize, new_run_id, publish, shared_dir, write_text
-from cohortspark.sources.tables import read_source_tables, sorted_for_write
+from cohortspark.sources.tables import CSV_OPTIONS, read_source_tables, sorted_for_write
 
 ISSUE_ORDER = ["rule_id", "record_id"]
 
@@ -36,8 +36,7 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
 
 
 def _csv(df: DataFrame, root: str, name: str, run: str, order: list[str]) -> None:
-    publish(sorted_for_write(df, order), os.path.join(root, name), run, "csv", header="true", lineSep="\n",
-            emptyValue="")
+    publish(sorted_for_write(df, order), os.path.join(root, name), run, "csv", **CSV_OPTIONS)
 
 
 def _parquet(df: DataFrame, root: str, name: str, run: str, order: list[str]) -> None:

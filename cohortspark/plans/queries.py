@@ -29,7 +29,7 @@ from cohortspark.plans import jobs as J
 from cohortspark.plans import prediction as PJ
 from cohortspark.sources import tables as IO
 from cohortspark.streaming import feeds as ST
-from cohortspark.sources.storage import materialize, new_run_id, publish, read_current, shared_dir
+from cohortspark.sources.storage import materialize, new_run_id, publish, read_current, shared_dir, write_text
 from cohortspark.sources.tables import SourceTables, read_source_tables
 
 
@@ -85,6 +85,20 @@ def exposure_prevalence(spark: SparkSession, directory: str) -> DataFrame:
     return X.exposure_prevalence(_long(_tables(spark, directory)))
 
 
+def exposure_by_severity(spark: SparkSession, directory: str) -> DataFrame:
+    """Exposure prevalence by role, window and reviewed severity of the parents' events."""
+    t = _tables(spark, directory)
+    reviews = spark.read.parquet(IO.table_path(directory, "event_severity_codes"))
+    return X.exposure_by_severity(_first_children(t), t.events, reviews)
+
+
+def attrition_by_exposure(spark: SparkSession, directory: str) -> DataFrame:
+    """Share of children lost to follow-up before each assessment age, by maternal pregnancy exposure."""
+    t = _tables(spark, directory)
+    follow_up = spark.read.parquet(IO.table_path(directory, "child_follow_up"))
+    return P.attrition_by_exposure(_first_children(t), _wide(t), follow_up)
+
+
 def family_timeline(spark: SparkSession, directory: str) -> DataFrame:
     t = _tables(spark, directory)
     first = _first_children(t)
@@ -164,10 +178,6 @@ def audit_totals(spark: SparkSession, directory: str) -> DataFrame:
     return A.audit_totals(_full_audit(_tables(spark, directory), ordered=False))
 
 
-def rulebook(spark: SparkSession, directory: str) -> DataFrame:
-    return A.rulebook(spark)
-
-
 # ------------------------------------------------------------------ panel
 
 
@@ -399,7 +409,7 @@ def prediction_evaluation(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def permutation_importance(spark: SparkSession, directory: str) -> DataFrame:
-    return PJ.evaluate_models(_frame(_tables(spark, directory)), tune=False).importance
+    return PJ.evaluate_models(_frame(_tables(spark, directory))).importance
 
 
 def importance_summary(spark: SparkSession, directory: str) -> DataFrame:
@@ -414,7 +424,7 @@ def model_round_trip(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def schema_violations(spark: SparkSession, directory: str) -> DataFrame:
-    return V.schema_violations(read_source_tables(spark, directory))
+    return V.schema_violations(read_source_tables(spark, directory, declared=False))
 
 
 def schema_coerce(spark: SparkSession, directory: str) -> DataFrame:
@@ -456,7 +466,13 @@ def text_privacy_scan(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def table_privacy_scan(spark: SparkSession, directory: str) -> DataFrame:
-    return PV.table_privacy_scan(read_source_tables(spark, directory))
+    return PV.table_privacy_scan(read_source_tables(spark, directory, declared=False))
+
+
+def csv_sorted_write(spark: SparkSession, directory: str) -> DataFrame:
+    """The authored files, written as CSV in path order and read back."""
+    return IO.write_sorted(_tables(spark, directory).authored_files,
+                           os.path.join(shared_dir(spark), "authored-files-csv"), ["file_path"], "csv")
 
 
 def privacy_scan_job(spark: SparkSession, directory: str) -> DataFrame:
@@ -477,8 +493,12 @@ MANIFEST_TIME = datetime(2026, 7, 15, 0, 0, 0, tzinfo=timezone.utc)
 
 
 def run_manifest(spark: SparkSession, directory: str) -> DataFrame:
+    """The provenance record of a run; it is also written as JSON to the shared folder."""
     t = _tables(spark, directory)
-    return PR.run_manifest(_cohort(t), t.authored_files, MANIFEST_CONFIG, MANIFEST_TIME)
+    manifest = materialize(PR.run_manifest(_cohort(t), t.authored_files, MANIFEST_CONFIG, MANIFEST_TIME))
+    write_text(spark, os.path.join(shared_dir(spark), "manifests", f"{new_run_id()}.json"),
+               PR.manifest_json(manifest.first()))
+    return manifest
 
 
 # ------------------------------------------------------------------ streaming

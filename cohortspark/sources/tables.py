@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.sources.schemas import SOURCE_TABLES, TABLE_SORT_KEYS, raw_schema
-from cohortspark.sources.storage import new_run_id
+from cohortspark.sources.storage import new_run_id, publish, read_current
+
+
+#: Delimited text that reads back as it was: padding, line breaks, empty text, nulls and microseconds included.
+CSV_OPTIONS = {
+    "header": "true", "lineSep": "\n", "multiLine": "true", "escape": '"', "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 class MissingTableError(FileNotFoundError):
@@ -32,16 +40,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def read_table(spark: SparkSession, directory: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table under its declared schema; fail naming it when absent."""
+def read_table(spark: SparkSession, directory: str, name: str, fmt: str = "parquet", declared: bool = True) -> DataFrame:
+    """Read one table under its declared schema; fail naming it when absent.
+
+    Without ``declared`` a Parquet table comes with the columns that are really
+    stored, as checks of the columns themselves need.
+    """
     path = table_path(directory, name, fmt)
     if not _exists(spark, path):
         raise MissingTableError(f"source table '{name}' not found at {path}")
     schema = raw_schema(name)
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        return (spark.read.schema(schema) if declared else spark.read).parquet(path)
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).csv(path)
+        return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
     raise ValueError(f"unsupported format {fmt}")
 
 
@@ -52,11 +64,12 @@ class SourceTables:
     spark: SparkSession
     directory: str
     fmt: str = "parquet"
+    declared: bool = True
     _cache: dict = field(default_factory=dict, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.directory, name, self.fmt)
+            self._cache[name] = read_table(self.spark, self.directory, name, self.fmt, self.declared)
         return self._cache[name]
 
     @property
@@ -93,9 +106,9 @@ class SourceTables:
             self[name]
 
 
-def read_source_tables(spark: SparkSession, directory: str, fmt: str = "parquet") -> SourceTables:
+def read_source_tables(spark: SparkSession, directory: str, fmt: str = "parquet", declared: bool = True) -> SourceTables:
     """Handles to the six source tables; every table must exist."""
-    tables = SourceTables(spark, directory, fmt)
+    tables = SourceTables(spark, directory, fmt, declared)
     tables.require_all()
     return tables
 
@@ -105,14 +118,15 @@ def sorted_for_write(df: DataFrame, sort_by: list[str]) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in sort_by])
 
 
-def write_csv_sorted(df: DataFrame, path: str, sort_by: list[str]) -> None:
-    """Write a header CSV folder whose part files, in name order, hold the rows in key order."""
-    (sorted_for_write(df, sort_by).write.mode("overwrite")
-     .option("header", True).option("lineSep", "\n").csv(path))
-
+def write_sorted(df: DataFrame, directory: str, sort_by: list[str], fmt: str = "parquet") -> DataFrame:
+    """Write a table in a stated order as its new current version, and return it as read back.
 
-def write_parquet_sorted(df: DataFrame, path: str, sort_by: list[str]) -> None:
-    sorted_for_write(df, sort_by).write.mode("overwrite").parquet(path)
+    ``fmt`` is parquet or csv. The files, in name order, hold the rows in order.
+    Earlier versions stay on disk, but readers see the last one.
+    """
+    options = CSV_OPTIONS if fmt == "csv" else {}
+    publish(sorted_for_write(df, sort_by), directory, new_run_id(), fmt, **options)
+    return read_current(df.sparkSession, directory, fmt, schema=df.schema, **options)
 
 
 def read_report(tables: SourceTables) -> DataFrame:
@@ -134,19 +148,17 @@ def write_source_tables(tables: SourceTables, directory: str) -> DataFrame:
     The sort is a range-partitioned global sort: part files in name order hold
     the rows in key order, with no single-task funnel.
     """
-    from cohortspark.sources.storage import publish
     spark = tables.spark
     run = new_run_id()
     counts = []
     for name in SOURCE_TABLES:
         df = tables[name]
         sorted_df = sorted_for_write(df, TABLE_SORT_KEYS[name])
-        publish(sorted_df, os.path.join(directory, name), run, "csv", header="true", lineSep="\n")
+        publish(sorted_df, os.path.join(directory, name), run, "csv", **CSV_OPTIONS)
         counts.append((name, df.count()))
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
 def read_written_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
     """Read back the current version of a table written by :func:`write_source_tables`."""
-    from cohortspark.sources.storage import read_current
-    return read_current(spark, os.path.join(directory, name), "csv", schema=raw_schema(name), header="true")
+    return read_current(spark, os.path.join(directory, name), "csv", schema=raw_schema(name), **CSV_OPTIONS)
