@@ -1,4 +1,4 @@
-"""Pack tokenised documents into fixed-length training rows.
+"""Encode documents and pack them into fixed-length training rows.
 
 Documents longer than a row are cut into row-sized pieces without loss. The
 pieces of a window are placed largest first, each into the row whose free space
@@ -8,13 +8,22 @@ number of steps that depends on the row length alone.
 
 from __future__ import annotations
 
+import base64
+import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.llm.common import bounded
+
+#: How texts are cut into pieces before the ranks apply, as the vocabulary was made for.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 class FreeSpace:
     """Open rows by free space; finds the smallest free space that is large enough."""
@@ -83,60 +92,68 @@ def _pack(ids: np.ndarray, starts: np.ndarray, docs: np.ndarray, length: int, en
     row_start = np.concatenate([[0], ends])[first[:-1]]
     target = row_of * length + (ends - size - row_start[row_of])
     matrix = np.full(len(rows) * length, end_id, np.int32)
-    positions = np.zeros(len(rows) * length, np.int32)
     within = np.arange(int(size.sum())) - np.repeat(ends - size, size)
     at = np.repeat(target, size) + within
     matrix[at] = ids[np.repeat(begin, size) + within]
-    positions[at] = within
 
     fences = np.zeros(len(order) + len(rows), np.int32)
     fences[np.arange(len(order)) + row_of + 1] = ends - row_start[row_of]
     lists = lambda values, offsets: pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
     full = np.arange(len(rows) + 1) * length
+    resets = (ends - size - row_start[row_of]).astype(np.int32)
     return pa.RecordBatch.from_arrays(
-        [lists(docs[of], first), lists(nth.astype(np.int32), first), lists(matrix, full), lists(positions, full),
-         lists(fences, first + np.arange(len(rows) + 1))],
-        names=["doc_ids", "pieces", "token_ids", "position_ids", "cu_seqlens"])
+        [lists(docs[of], first), lists(nth.astype(np.int32), first), lists(matrix, full),
+         lists(fences, first + np.arange(len(rows) + 1)), lists(resets, first)],
+        names=["doc_ids", "pieces", "token_ids", "cu_seqlens", "position_resets"])
+
+
+@lru_cache(maxsize=2)
+def _encoding(ranks: bytes) -> tiktoken.Encoding:
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
-def pack_documents(encoded: DataFrame, length: int = 2048, end_id: int = 49407,
+def pack_documents(docs: DataFrame, ranks_path: str | None = None, length: int = 2048, end_id: int = 50256,
                    window_tokens: int = 2_000_000) -> DataFrame:
-    """Rows of exactly ``length`` ids from doc_id and token_ids.
+    """Rows of exactly ``length`` ids from the whole texts of documents.
 
-    Every document ends with ``end_id``, so one without ids still takes one
-    place. Returns pack_id, doc_ids and pieces (per segment: its document and
-    which piece of it, from 0), token_ids, position_ids (start again at 0 with
-    each segment) and cu_seqlens (0, then the end of each segment). Places after
-    the last end are padding with ``end_id``.
+    Texts are encoded by a byte-level vocabulary of ranks, by default
+    ``byte_bpe_50k.tiktoken`` in the folder named by TOKENIZER_DIR. Every document
+    ends with ``end_id``, so an empty one still takes one place. Returns pack_id,
+    doc_ids and pieces (per segment: its document and which piece of it, from 0),
+    token_ids, cu_seqlens (0, then the end of each segment) and position_resets
+    (where positions start again at 0). Places after the last end are padding
+    with ``end_id``.
 
     Each task packs windows of about ``window_tokens`` ids as it reads them, so
-    nothing is shuffled and memory stays flat. Null ids count as none; a null
+    nothing is shuffled and memory stays flat. Null texts count as empty; a null
     doc_id becomes -1. Repeated rows are packed one by one; an empty table gives no
     rows; other columns are ignored.
     """
+    with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
+        encode = _encoding(ranks.value).encode_ordinary
+        ids: list[np.ndarray] = []
+        held: list[int] = []
         tokens = 0
-        for batch in batches:
-            docs = batch.column("doc_id").to_pylist()
-            for doc, ids in zip(docs, batch.column("token_ids")):
-                values = ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else np.empty(0, np.int32)
-                held.append((doc, values))
-                tokens += len(values) + 1
+        for batch in bounded(batches, "text"):
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                ids.append(np.array([*encode(text or ""), end_id], np.int32))
+                held.append(-1 if doc is None else doc)
+                tokens += len(ids[-1])
                 if tokens >= window_tokens:
-                    yield window(held)
-                    held, tokens = [], 0
+                    yield window(ids, held)
+                    ids, held, tokens = [], [], 0
         if held:
-            yield window(held)
-
-    def window(held: list[tuple]) -> pa.RecordBatch:
-        end = np.array([end_id], np.int32)
-        ids = np.concatenate([part for _, values in held for part in (values, end)])
-        starts = np.concatenate([[0], np.cumsum([len(values) + 1 for _, values in held])])
-        docs = np.array([-1 if doc is None else doc for doc, _ in held], np.int64)
-        return _pack(ids, starts, docs, length, end_id)
-
-    schema = ("doc_ids array<bigint>, pieces array<int>, token_ids array<int>, position_ids array<int>, "
-              "cu_seqlens array<int>")
-    return (encoded.select(F.col("doc_id").cast("long"), "token_ids").mapInArrow(run, schema)
+            yield window(ids, held)
+
+    def window(ids: list[np.ndarray], held: list[int]) -> pa.RecordBatch:
+        starts = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
+        return _pack(np.concatenate(ids), starts, np.array(held, np.int64), length, end_id)
+
+    schema = ("doc_ids array<bigint>, pieces array<int>, token_ids array<int>, cu_seqlens array<int>, "
+              "position_resets array<int>")
+    return (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
             .select(F.monotonically_increasing_id().alias("pack_id"), "*"))

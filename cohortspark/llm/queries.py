@@ -21,7 +21,7 @@ def quality_verdicts(spark: SparkSession, directory: str) -> DataFrame:
 
 def packed_rows(spark: SparkSession, directory: str) -> DataFrame:
     """All documents as training rows of 2048 token ids."""
-    return packing.pack_documents(bpe.encode_documents(read(spark, directory, "documents")))
+    return packing.pack_documents(read(spark, directory, "documents"))
 
 
 def source_mix(spark: SparkSession, directory: str) -> DataFrame:

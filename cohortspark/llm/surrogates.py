@@ -83,7 +83,7 @@ def _surrogate(kind: Column, canonical: Column, key: str, attempt: int) -> Colum
     digest = lambda what: F.concat(*[F.sha2(F.concat_ws("\x00", F.lit(f"{key}/{attempt}/{i}"), kind, what), 512) for i in (0, 1)])
     own = digest(canonical)
     octet = lambda i: (_byte(own, F.lit(i)) % 254 + 1).cast("string")
-    gender, surname = F.substring(canonical, 1, 1), F.element_at(F.split(canonical, " "), -1)
+    gender, surname = F.substring(canonical, 1, 1), F.element_at(F.split(F.regexp_replace(canonical, "^[fm]:", ""), " "), -1)
     given = F.lit(None)
     for (script, of), names in GIVEN_NAMES.items():
         names = names.split()

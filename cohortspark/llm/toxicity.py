@@ -33,7 +33,7 @@ OPENING, CLOSING = "\"'«“„‘‹", "\"'»”“’›"
 #: Words that report what somebody else said, in the corpus's languages.
 REPORTING = frozenset("said says wrote called quoted word term dit écrit mot sagte schrieb nannte wort dijo escribió palabra".split())
 WORD_PARTS = re.compile(r"[^\W_]+")
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 
 @dataclass(frozen=True)
@@ -122,7 +122,8 @@ def learn_terms(texts: list[str], labels: np.ndarray, support: float = 0.02, pur
     A term of five letters or more may be misspelled by one edit, unless clean
     documents hold such near misses.
     """
-    documents = [set(WORD_PARTS.findall(t.lower())) for t in texts]
+    known: dict[str, str] = {}  # one string a word, however many documents hold it
+    documents = [tuple({known.setdefault(w, w) for w in WORD_PARTS.findall(t.lower())}) for t in texts]
     toxic = [d for d, y in zip(documents, labels) if y]
     clean = [d for d, y in zip(documents, labels) if not y]
     starts = lambda words, longest=16: {w[:n] for w in words for n in range(3, min(len(w), longest) + 1)}
