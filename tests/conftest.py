@@ -19,6 +19,7 @@ def spark():
     s = (SparkSession.builder.master("local[8]").appName("cohortspark-tests")
          .config("spark.sql.shuffle.partitions", "8").config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false").config("spark.sql.session.timeZone", "UTC")
+         .config("spark.executorEnv.PYTHONPATH", os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
          .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
          .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
          .getOrCreate())
