@@ -33,3 +33,21 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
         fixed = {k: F.coalesce(left[k], r[f"_rk_{k}"]) for k in keys}
         return joined.withColumns(fixed).drop(*[f"_rk_{k}" for k in keys])
     return joined.drop(*[f"_rk_{k}" for k in keys])
+
+
+def join_spreading_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str,
+                            hot_rows: int = 100_000) -> DataFrame:
+    """Left join of ``rows`` to ``lookup`` (one row a key) that sends no key's rows to a single task.
+
+    A key with more than ``hot_rows`` rows is split into buckets by a hash of
+    ``spread_by``, and its lookup row is copied into each. At most
+    rows / ``hot_rows`` keys are hot, which bounds the table that is broadcast.
+    """
+    hot = F.broadcast(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
+                      .select(key, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_buckets")))
+    buckets = F.coalesce(F.col("_buckets"), F.lit(1))
+    left = (rows.join(hot, key, "left")
+            .withColumn("_bucket", F.pmod(F.xxhash64(spread_by), buckets).cast("int")).drop("_buckets"))
+    right = (lookup.join(hot, key, "left")
+             .withColumn("_bucket", F.explode(F.sequence(F.lit(0), buckets - 1))).drop("_buckets"))
+    return left.join(right, [key, "_bucket"], "left").drop("_bucket")

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortspark.functions import MISSING_TEXT, display_value, exact_in, valid_date
-from cohortspark.functions.joins import join_keys
-from cohortspark.operators.dedupe import first_copy
+from cohortspark.functions.joins import join_keys, join_spreading_hot_keys
+from cohortspark.operators.dedupe import STAMP, first_copy
 from cohortspark.sources.schemas import ASSESSMENT_AGES, ASSESSMENT_STATUSES, PARENT_ROLES, REGION_CODES
 
 ISSUE_COLUMNS = ["rule_id", "record_id", "family_id", "child_id", "parent_id", "field_name", "observed_value"]
@@ -324,15 +324,17 @@ def audit_events(events: DataFrame, parents: DataFrame, spec: AuditSpec = DEFAUL
 
 
 def _first_birth(children: DataFrame) -> DataFrame:
-    return first_copy(children).select("child_id", valid_date("birth_date").alias("_birth"))
+    first = first_copy(children.select("child_id", "birth_date", STAMP))
+    return first.select("child_id", valid_date("birth_date").alias("_birth"))
 
 
 def audit_assessments(assessments: DataFrame, children: DataFrame, spec: AuditSpec = DEFAULT_AUDIT) -> DataFrame:
     """KEY004 and EDU001–EDU006 in one pass over the assessments."""
     keys = ["child_id", "assessment_age_years", "assessment_domain"]
-    counted = _with_key_count(assessments, "assessment_id", "_key_n")
+    born = join_spreading_hot_keys(assessments, _first_birth(children), "child_id", spread_by="assessment_id")
+    copies = _repeat_counts(assessments, ["assessment_id"], "_key_n").filter(F.col("_key_n") > 1)
     cell = _repeat_counts(assessments, keys, "_cell_n").filter(F.col("_cell_n") > 1)
-    j = join_keys(counted, cell, keys, "left").join(_first_birth(children), "child_id", "left")
+    j = join_keys(born.join(copies, "assessment_id", "left"), cell, keys, "left")
     age, score, status = F.col("assessment_age_years"), F.col("standardised_score"), F.col("assessment_status")
     age_ok = exact_in("assessment_age_years", ASSESSMENT_AGES)
     test = valid_date("assessment_date")

@@ -136,44 +136,54 @@ def derive_inputs(tables, audit: DataFrame | None = None) -> CohortInputs:
     return CohortInputs(children_first, long, wide, pivot, audit)
 
 
-def analysis_cohort(tables, inputs: CohortInputs | None = None) -> DataFrame:
-    """One row per distinct child with birth, family, parent, exposure, score, outcome, sibling and eligibility facts.
-
-    Every child-keyed side holds one row per child, so the joins never multiply
-    rows. Columns that are functions of one side (any-parent flags, the label,
-    the score change, eligibility) are computed on the joined row rather than
-    joined in again.
+def cohort_facts(tables, children_first: DataFrame | None = None, wide: DataFrame | None = None,
+                 pivot: DataFrame | None = None) -> DataFrame:
+    """One row per distinct child with every cohort column but the eligibility flags.
+
+    No linkage rule is evaluated and nothing is computed ahead of time, so a
+    query pays only for the columns it reads: Spark drops the lookups whose
+    columns go unused. Every child-keyed side holds one row per child, so the
+    joins never multiply rows. Columns that are functions of one side (any-parent
+    flags, the label, the score change) are computed on the joined row.
     """
-    from cohortspark.sources.storage import materialize
-    i = inputs or derive_inputs(tables)
-    base = typed_children(i.children_first).select(*BIRTH_COLUMNS)
+    first = first_copy(tables["children_births"]) if children_first is None else children_first
+    if wide is None:
+        wide = X.exposure_wide(first, X.exposure_long(first, tables["parental_mh_events"]))
+    if pivot is None:
+        pivot = P.score_pivot(tables["education_assessments"])
     fam = unique_on(tables["families"].select("family_id", *FAMILY_COLUMNS), "family_id", "family lookup")
     mothers = _parent_ages(tables["parents"], "mother", "maternal_age_at_first_child")
     fathers = _parent_ages(tables["parents"], "father", "paternal_age_at_first_child")
-    sizes = X.family_discordance(i.wide).drop("exposure_levels")
-    blocked = materialize(blocked_children(i.audit).withColumn("_blocked", F.lit(True)))
-    flag = outcome_flag(i.children_first, tables["offspring_outcomes"])
-    c = (base.join(i.wide.drop("family_id"), "child_id", "left").join(i.pivot, "child_id", "left")
-         .join(flag, "child_id", "left").join(blocked, "child_id", "left")
+    sizes = X.family_discordance(wide).drop("exposure_levels")
+    c = (typed_children(first).select(*BIRTH_COLUMNS)
+         .join(wide.drop("family_id"), "child_id", "left").join(pivot, "child_id", "left")
+         .join(outcome_flag(first, tables["offspring_outcomes"]), "child_id", "left")
          .join(sizes, "family_id", "left").join(fam, "family_id", "left")
          .join(mothers, "mother_id", "left").join(fathers, "father_id", "left"))
     s8, s12 = F.col(P.score_column(8, "literacy")), F.col(P.score_column(12, "literacy"))
-    label = P.adverse_label(s8, s12)
-    b = F.coalesce(F.col("_blocked"), F.lit(False))
     any_parent = {f"any_parent_{w}_exposure": F.greatest(F.col(f"{X.wide_prefix('mother', w)}_exposure"),
                                                         F.col(f"{X.wide_prefix('father', w)}_exposure"))
                   for w in X.WINDOWS}
-    c = c.withColumns({
+    return c.withColumns({
         **any_parent,
-        "adverse_educational_trajectory": label,
+        "adverse_educational_trajectory": P.adverse_label(s8, s12),
         "age8_to_age12_literacy_change": s12 - s8,
         "age12_literacy_missing": s12.isNull(),
+    }).select(*[x for x in COHORT_COLUMNS if x not in ELIGIBILITY_COLUMNS])
+
+
+def analysis_cohort(tables, inputs: CohortInputs | None = None) -> DataFrame:
+    """The facts of :func:`cohort_facts` with the eligibility flags, which need the full linkage audit."""
+    from cohortspark.sources.storage import materialize
+    i = inputs or derive_inputs(tables)
+    blocked = materialize(blocked_children(i.audit).withColumn("_blocked", F.lit(True)))
+    b = F.coalesce(F.col("_blocked"), F.lit(False))
+    c = (cohort_facts(tables, i.children_first, i.wide, i.pivot).join(blocked, "child_id", "left").withColumns({
         "linkage_blocking_issue": b,
-        "conventional_cohort_eligible": s12.isNotNull() & ~b,
-        "prediction_eligible": label.isNotNull() & ~b,
-    })
-    c = sibling_flags(materialize(c.select(*[x for x in COHORT_COLUMNS if x != "sibling_fixed_effects_eligible"])))
-    return c.select(*COHORT_COLUMNS)
+        "conventional_cohort_eligible": F.col(P.score_column(12, "literacy")).isNotNull() & ~b,
+        "prediction_eligible": F.col("adverse_educational_trajectory").isNotNull() & ~b,
+    }).drop("_blocked"))
+    return sibling_flags(materialize(c)).select(*COHORT_COLUMNS)
 
 
 def sibling_cohort(cohort: DataFrame) -> DataFrame:

@@ -66,6 +66,14 @@ def wide_columns() -> list[tuple[str, str, str, str]]:
     return out
 
 
+CHILD_COLUMNS = ["child_id", "family_id", "mother_id", "father_id", "birth_date", "conception_date"]
+
+
+def flag_columns() -> list[tuple[str, str, str]]:
+    """(role, window, column) of the six 0/1 exposure flags of :func:`exposure_wide`."""
+    return [(role, window, name) for role, window, measure, name in wide_columns() if measure == "binary_exposure"]
+
+
 def _window_structs(birth: Column, conception: Column, spec: WindowSpec) -> list[Column]:
     return [
         F.struct(F.lit("preconception").alias("window"),

@@ -40,6 +40,7 @@ CATEGORICAL_FEATURES = ["area_context", "region_code", "child_sex_recorded"]
 FEATURES = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 LABEL = "label"
 GROUP = "family_id"
+FRAME_COLUMNS = ["child_id", GROUP, "adverse_educational_trajectory", *FEATURES]  # what the modelling frame reads
 
 # Name fragments that mark a feature as leaking later outcomes, latent values or
 # identifiers; matched ignoring case.
@@ -263,13 +264,25 @@ def logistic_terms(model: PipelineModel, prep: Preprocessing) -> list[tuple[str,
 
 def fit_boosted(train: DataFrame, depth: int = 4, prep: Preprocessing | None = None, rounds: int = 70,
                 rate: float = 0.08, seed: int = 20260715, validation_share: float = 0.1) -> PipelineModel:
-    """Gradient-boosted trees on unscaled, imputed features, stopping early on a tenth of the families."""
+    """Gradient-boosted trees on unscaled, imputed features, cut at the round with the least held-out loss.
+
+    All rounds are fitted without a tenth of the families, whose log loss after
+    each round then chooses the number of trees. Boosting adds trees one by one,
+    so fitting that many rounds on the same rows gives the first trees again.
+    """
     prep = prep or Preprocessing.fit(train)
-    held = (seeded_hash(seed + 7, F.col("family_id")) % 1000) < int(validation_share * 1000)
-    data = train.withColumn("_validation", held)
+    ready = Pipeline(stages=prep.stages(scale=False)).fit(train)
+    held = F.coalesce(seeded_hash(seed + 7, F.col(GROUP)) % 1000 < int(validation_share * 1000), F.lit(False))
+    kept, unseen = ready.transform(train.filter(~held)), ready.transform(train.filter(held))
     gbt = GBTClassifier(featuresCol="features", labelCol=LABEL, maxIter=rounds, stepSize=rate, maxDepth=depth,
-                        validationIndicatorCol="_validation", validationTol=1e-4, seed=seed)
-    return Pipeline(stages=[*prep.stages(scale=False), gbt]).fit(data)
+                        seed=seed)
+    model = gbt.fit(kept)
+    if not unseen.isEmpty():
+        losses = model.evaluateEachIteration(unseen)
+        best = losses.index(min(losses)) + 1
+        if best < rounds:
+            model = gbt.fit(kept, {gbt.maxIter: best})
+    return PipelineModel(stages=[*ready.stages, model])
 
 
 def score(model: PipelineModel, df: DataFrame, name: str = "p") -> DataFrame:

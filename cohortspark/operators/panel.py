@@ -56,20 +56,43 @@ def _interval(n: str = "n", mean: str = "mean_score", sd: str = "_sd", z: float
     return [(F.col(mean) - half).alias("ci_low"), (F.col(mean) + half).alias("ci_high")]
 
 
+def _moments(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count, mean and sum of squared deviations of the scores per group."""
+    return obs.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.avg("standardised_score").alias("_mean"),
+        (F.var_pop("standardised_score") * F.count(F.lit(1))).alias("_dev"))
+
+
+def _pooled(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """n, mean and sample deviation of the union of groups given by their moments.
+
+    The spread between groups is sum n m^2 - N M^2, which keeps its precision
+    because standardised scores lie near zero.
+    """
+    n, m = F.sum("_n"), F.sum(F.col("_n") * F.col("_mean"))
+    between = F.sum(F.col("_n") * F.col("_mean") ** 2) - m * m / n
+    sd = F.when(n > 1, F.sqrt(F.greatest(F.sum("_dev") + between, F.lit(0.0)) / (n - 1)))
+    return moments.groupBy(*keys).agg(n.alias("n"), (m / n).alias("mean_score"), sd.alias("_sd"))
+
+
 def trajectory_summary(assessments: DataFrame, exposure: DataFrame | None = None,
                        exposure_col: str = "maternal_pregnancy_exposure") -> DataFrame:
     """Mean observed score with a 95% normal interval by age and domain (and exposure).
 
     ``exposure`` holds one row per child with ``exposure_col``; rows without a
     match fall into the null exposure group. The interval is null when n = 1.
+    Scores are summed per child, age and domain before that join, so a placeholder
+    child with a large share of the rows brings one row a sitting to it.
     """
     obs = observed_assessments(assessments)
     keys = ["assessment_age_years", "assessment_domain"]
     if exposure is not None:
-        obs = obs.join(exposure.select("child_id", exposure_col), "child_id", "left")
+        sums = _moments(obs, ["child_id", *keys])
         keys.append(exposure_col)
-    g = obs.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("standardised_score").alias("mean_score"),
-                               F.stddev_samp("standardised_score").alias("_sd"))
+        g = _pooled(sums.join(exposure.select("child_id", exposure_col), "child_id", "left"), keys)
+    else:
+        g = obs.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("standardised_score").alias("mean_score"),
+                                   F.stddev_samp("standardised_score").alias("_sd"))
     return g.select(*keys, "n", "mean_score", *_interval())
 
 

@@ -24,7 +24,7 @@ from cohortspark.operators import models as ML
 from cohortspark.operators import panel as P
 from cohortspark.operators import privacy as PV
 from cohortspark.operators import provenance as PR
-from cohortspark.operators.dedupe import first_copy
+from cohortspark.operators.dedupe import STAMP, first_copy
 from cohortspark.plans import jobs as J
 from cohortspark.plans import prediction as PJ
 from cohortspark.sources import tables as IO
@@ -38,7 +38,8 @@ def _tables(spark: SparkSession, directory: str) -> SourceTables:
 
 
 def _first_children(t: SourceTables) -> DataFrame:
-    return first_copy(t.children)
+    """First copies of the columns that exposures need; chosen before grouping, so that only they are read."""
+    return first_copy(t.children.select(*X.CHILD_COLUMNS, STAMP))
 
 
 def _long(t: SourceTables) -> DataFrame:
@@ -226,6 +227,11 @@ def _cohort(t: SourceTables) -> DataFrame:
     return C.analysis_cohort(t)
 
 
+def _facts(t: SourceTables, *columns: str) -> DataFrame:
+    """Chosen cohort columns that need no linkage audit, computed once for the several passes of an estimate."""
+    return materialize(C.cohort_facts(t).select(*columns))
+
+
 def analysis_cohort(spark: SparkSession, directory: str) -> DataFrame:
     return _cohort(_tables(spark, directory))
 
@@ -239,7 +245,7 @@ def cohort_flow(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def cohort_filter(spark: SparkSession, directory: str) -> DataFrame:
-    return C.cohort_filter(_cohort(_tables(spark, directory))).select(
+    return C.cohort_filter(C.cohort_facts(_tables(spark, directory))).select(
         "child_id", "family_id", "region_code", "area_context")
 
 
@@ -273,11 +279,12 @@ def _effects_cohort(t: SourceTables) -> DataFrame:
 
 
 def effect_naive(spark: SparkSession, directory: str) -> DataFrame:
-    return E.effect_naive(_cohort(_tables(spark, directory)))
+    return E.effect_naive(_facts(_tables(spark, directory), E.CLUSTER, E.OUTCOME, E.EXPOSURE))
 
 
 def effect_adjusted(spark: SparkSession, directory: str) -> DataFrame:
-    return E.effect_adjusted(_effects_cohort(_tables(spark, directory)))
+    return E.effect_adjusted(_facts(_tables(spark, directory), E.CLUSTER, E.OUTCOME, E.EXPOSURE,
+                                    *E.ADJUSTED_NUMERIC, *E.ADJUSTED_CATEGORICAL))
 
 
 def within_family_demean(spark: SparkSession, directory: str) -> DataFrame:
@@ -289,7 +296,14 @@ def effect_sibling(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def effect_secondary(spark: SparkSession, directory: str) -> DataFrame:
-    return E.effect_secondary(_cohort(_tables(spark, directory)))
+    return E.effect_secondary(_facts(_tables(spark, directory), E.CLUSTER, E.OUTCOME,
+                                     "paternal_pregnancy_window_exposure"))
+
+
+def effect_by_window(spark: SparkSession, directory: str) -> DataFrame:
+    """The naive effect of each parent role's exposure in each window, to compare timing."""
+    return E.effect_by_window(_facts(_tables(spark, directory), E.CLUSTER, E.OUTCOME,
+                                     *[name for *_, name in X.flag_columns()]))
 
 
 def _design_comparison(t: SourceTables, true_effect: float = -0.20) -> DataFrame:
@@ -307,14 +321,14 @@ def confidence_interval(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def effect_by_region(spark: SparkSession, directory: str) -> DataFrame:
-    return E.effect_by_region(_cohort(_tables(spark, directory)))
+    return E.effect_by_region(_facts(_tables(spark, directory), E.CLUSTER, E.OUTCOME, E.EXPOSURE, "region_code"))
 
 
 # ------------------------------------------------------------------ metrics
 
 
 def _scored(t: SourceTables) -> DataFrame:
-    first = _first_children(t)
+    first = first_copy(t.children.select("child_id", "birthweight_g", STAMP))
     return M.scored_rows(P.adverse_trajectory(P.score_pivot(t.assessments)), first)
 
 
@@ -352,7 +366,7 @@ def value_bands(spark: SparkSession, directory: str) -> DataFrame:
 
 def subgroup_metrics(spark: SparkSession, directory: str) -> DataFrame:
     t = _tables(spark, directory)
-    cohort = _cohort(t).select("child_id", "area_context", "region_code", "child_sex_recorded",
+    cohort = C.cohort_facts(t).select("child_id", "area_context", "region_code", "child_sex_recorded",
                                M.band(F.col("socioeconomic_quintile")).alias("socioeconomic_band"))
     rows = _scored(t).join(cohort, "child_id", "left")
     return M.subgroup_metrics(rows, ["area_context", "region_code", "child_sex_recorded", "socioeconomic_band"])
@@ -362,7 +376,7 @@ def subgroup_metrics(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def _frame(t: SourceTables) -> DataFrame:
-    return materialize(ML.modelling_frame(materialize(_cohort(t))))
+    return ML.modelling_frame(_facts(t, *ML.FRAME_COLUMNS))
 
 
 def modelling_frame(spark: SparkSession, directory: str) -> DataFrame:
@@ -475,6 +489,12 @@ def csv_sorted_write(spark: SparkSession, directory: str) -> DataFrame:
                            os.path.join(shared_dir(spark), "authored-files-csv"), ["file_path"], "csv")
 
 
+def parquet_sorted_write(spark: SparkSession, directory: str) -> DataFrame:
+    """The exposure rows, written as Parquet in child, role and window order and read back."""
+    return IO.write_sorted(_long(_tables(spark, directory)), os.path.join(shared_dir(spark), "exposure-long"),
+                           ["child_id", "parent_role", "window"])
+
+
 def privacy_scan_job(spark: SparkSession, directory: str) -> DataFrame:
     """All findings; the release gate itself (failing on any finding) is :func:`jobs.privacy_scan_job`."""
     return J.privacy_scan_job(spark, directory, fail=False)
