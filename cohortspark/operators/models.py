@@ -17,7 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -291,24 +293,6 @@ def score(model: PipelineModel, df: DataFrame, name: str = "p") -> DataFrame:
     return out.select(*df.columns, vector_to_array("probability")[1].alias(name))
 
 
-def fold_auroc(train_fit, rows: DataFrame, preps: dict | None = None) -> float:
-    """Mean over folds of held-out AUROC for a fitting function ``train_fit(train, prep) -> model``.
-
-    ``preps`` maps a fold to the preprocessing fitted on the other folds' rows;
-    missing folds are fitted here.
-    """
-    aucs = []
-    folds = sorted(r[0] for r in rows.select("fold").distinct().collect())
-    for f in folds:
-        train = rows.filter(F.col("fold") != f)
-        prep = (preps or {}).get(f) or Preprocessing.fit(train)
-        model = train_fit(train, prep)
-        held = score(model, rows.filter(F.col("fold") == f))
-        aucs.append(rank_metrics(held, LABEL, "p").collect()[0]["auroc"])
-    valid = [a for a in aucs if a is not None]
-    return sum(valid) / len(valid) if valid else float("nan")
-
-
 @dataclass(frozen=True)
 class GridSpec:
     """Candidate settings. Fold fits use the solver settings of the final fit."""
@@ -317,22 +301,42 @@ class GridSpec:
     depths: tuple[int, ...] = (4, 5)
 
 
-def grid_search(folded: DataFrame, spec: GridSpec = GridSpec()) -> list[tuple[str, str, float, float]]:
+def grid_search(folded: DataFrame, spec: GridSpec = GridSpec(), parallelism: int = 8) -> list[tuple[str, str, float, float]]:
     """(model, parameter, value, mean fold AUROC) for every candidate setting.
 
     Preprocessing is fitted inside each fold, once per fold and shared by all
-    settings, so no fold sees its held-out rows' constants. Data is cached once
-    for the repeated fits.
+    settings, so no fold sees its held-out rows' constants. The fits are
+    independent and each is a chain of small Spark jobs, so up to ``parallelism``
+    of them run side by side.
     """
-    rows = folded.cache()
+    from cohortspark.sources.storage import materialize
+    rows = materialize(folded)
     folds = sorted(r[0] for r in rows.select("fold").distinct().collect())
-    preps = {f: Preprocessing.fit(rows.filter(F.col("fold") != f)) for f in folds}
+    candidates = ([("logistic", "C", float(c)) for c in spec.penalties]
+                  + [("boosted", "max_depth", float(d)) for d in spec.depths])
+
+    def side_by_side(step, items: list) -> list:
+        with ThreadPool(max(1, min(parallelism, len(items)))) as pool:
+            return pool.map(inheritable_thread_target(folded.sparkSession)(step), items)
+
+    def fit_constants(fold: int) -> Preprocessing:
+        return Preprocessing.fit(rows.filter(F.col("fold") != fold))
+
+    def held_out_auroc(job: tuple) -> float | None:
+        (model, _, value), fold = job
+        train = rows.filter(F.col("fold") != fold)
+        fitted = (fit_logistic(train, value, preps[fold]) if model == "logistic"
+                  else fit_boosted(train, int(value), preps[fold]))
+        held = score(fitted, rows.filter(F.col("fold") == fold))
+        return rank_metrics(held, LABEL, "p").collect()[0]["auroc"]
+
+    preps = dict(zip(folds, side_by_side(fit_constants, folds)))
+    jobs = [(c, f) for c in candidates for f in folds]
+    found = dict(zip(jobs, side_by_side(held_out_auroc, jobs)))
     out = []
-    for c in spec.penalties:
-        out.append(("logistic", "C", float(c), fold_auroc(
-            lambda t, p, c=c: fit_logistic(t, c, p), rows, preps)))
-    for d in spec.depths:
-        out.append(("boosted", "max_depth", float(d), fold_auroc(lambda t, p, d=d: fit_boosted(t, d, p), rows, preps)))
+    for c in candidates:
+        valid = [found[c, f] for f in folds if found[c, f] is not None]
+        out.append((*c, sum(valid) / len(valid) if valid else float("nan")))
     return out
 
 
@@ -351,25 +355,25 @@ def permutation_importance(model: PipelineModel, test: DataFrame, model_name: st
                            features: Sequence[str] = FEATURES, repeats: int = 3, seed: int = 20260715) -> DataFrame:
     """Drop in AUROC when one raw feature is shuffled across rows; mean and population std over repeats.
 
-    Each (feature, repeat) pairs every row with a donor row: the row whose rank
-    by key equals this row's rank by a seeded hash. Ranks come from the bounded
-    running-count helper and donors from an equi-join on rank, so the shuffle
-    is a permutation computed without collecting rows. All feature-repeat
-    copies are scored in one transform and evaluated in one grouped pass.
+    In each repeat every row is paired with a donor: the row whose rank by key
+    equals this row's rank by a seeded hash. Ranks come from the bounded
+    running-count helper and donors from an equi-join on rank, so the shuffle is
+    a permutation computed without collecting rows. The features take their
+    donor's value one at a time; all copies are scored in one transform and
+    evaluated in one grouped pass.
     """
-    base = rank_metrics(score(model, test), LABEL, "p").collect()[0]["auroc"]
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(r).alias("repeat"))
-                      for f in features for r in range(repeats)])
-    keyed = _ranked(test, "child_id", seeded_hash(seed, F.lit("row"), F.col("child_id")))
-    copies = keyed.select("*", F.inline(pairs))
-    donors_rank = _ranked(copies, "child_id", seeded_hash(seed, F.col("feature"), F.col("repeat"), F.col("child_id")),
-                          ["feature", "repeat"]).withColumnRenamed("_rank", "_donor_rank")
-    donor = keyed.select(F.col("_rank").alias("_donor_rank"), *[F.col(f).alias(f"_d_{f}") for f in features])
-    j = donors_rank.drop("_rank").join(donor, "_donor_rank")
-    permuted = j.select(*[F.when(F.col("feature") == f, F.col(f"_d_{f}")).otherwise(F.col(f)).alias(f)
-                          for f in features],
-                        *[c for c in test.columns if c not in features], "feature", "repeat")
-    scored = score(model, permuted)
+    from cohortspark.sources.storage import materialize
+    base = rank_metrics(materialize(score(model, test).select(LABEL, "p")), LABEL, "p").collect()[0]["auroc"]
+    keyed = materialize(_ranked(test.select("child_id", LABEL, *FEATURES), "child_id",
+                                seeded_hash(seed, F.lit("row"), F.col("child_id"))))
+    copies = keyed.drop("_rank").withColumn("repeat", F.explode(F.array(*[F.lit(r) for r in range(repeats)])))
+    shuffled = _ranked(copies, "child_id", seeded_hash(seed, F.col("repeat"), F.col("child_id")), ["repeat"])
+    donors = keyed.select("_rank", F.struct(*features).alias("_donor"))
+    pairs = shuffled.join(donors, "_rank").withColumn("feature", F.explode(F.array(*[F.lit(f) for f in features])))
+    permuted = pairs.select("feature", "repeat", LABEL, *[
+        F.when(F.col("feature") == f, F.col(f"_donor.{f}")).otherwise(F.col(f)).alias(f) if f in features else F.col(f)
+        for f in FEATURES])
+    scored = materialize(score(model, permuted).select("feature", "repeat", LABEL, "p"))
     per = rank_metrics(scored, LABEL, "p", ["feature", "repeat"])
     return (per.withColumn("_drop", F.lit(base) - F.col("auroc")).groupBy("feature")
             .agg(F.avg("_drop").alias("importance_mean"), F.stddev_pop("_drop").alias("importance_std"))
