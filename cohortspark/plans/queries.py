@@ -422,6 +422,11 @@ def prediction_evaluation(spark: SparkSession, directory: str) -> DataFrame:
     return PJ.evaluate_models(_frame(_tables(spark, directory))).metrics
 
 
+def heldout_evaluation_tables(spark: SparkSession, directory: str) -> DataFrame:
+    """Calibration, threshold and subgroup figures of both tuned models on held-out families."""
+    return PJ.evaluation_tables(PJ.evaluate_models(_frame(_tables(spark, directory))))
+
+
 def permutation_importance(spark: SparkSession, directory: str) -> DataFrame:
     return PJ.evaluate_models(_frame(_tables(spark, directory))).importance
 
