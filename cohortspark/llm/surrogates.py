@@ -20,11 +20,13 @@ from cohortspark.llm.common import DOCUMENT_COLUMNS, stored
 
 MALE_TITLES = "Mr|Herr|Monsieur|Sr|Señor|Господин"
 FEMALE_TITLES = "Mrs|Ms|Frau|Madame|Sra|Señora|Госпожа"
+#: What secrets are called, in any case.
+SECRET_NAMES = "(?i:password|passwd|secret|token|api_key|apikey)"
 
 #: Java patterns of the entities, in order of precedence where several match at one place.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?<=(?i:password|passwd|secret|token|api_key|apikey)\s?[=:]\s?[\"']?)[\w/+.-]{8,}",
+    "secret": rf"(?<={SECRET_NAMES}\s?[=:]\s?[\"']?)(?=[_/+.-]*[0-9A-Za-z])[\w/+.-]{{8,}}",
     "access_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "national_id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -35,7 +37,7 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 #: What every entity holds; texts without it are not searched further.
-HINT = rf"[0-9@]|password|secret|token|(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}"
+HINT = rf"[0-9@]|AKIA|{SECRET_NAMES}\s?[=:]|(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}"
 NUMBERS = ("national_id", "card", "phone")
 
 #: Given names by script and gender, for surrogates of titled names.
