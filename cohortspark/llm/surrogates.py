@@ -40,16 +40,28 @@ ANY = "|".join(PATTERNS.values())
 HINT = rf"[0-9@]|AKIA|{SECRET_NAMES}\s?[=:]|(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}"
 NUMBERS = ("national_id", "card", "phone")
 
+#: Attempts after which surnames are drawn for each person, and get longer.
+SHARED = 3
+
 #: Given names by script and gender, for surrogates of titled names.
 GIVEN_NAMES = {
     ("latin", "m"): "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leon Marco Nils Oscar Paul Robin Simon Thomas Victor",
     ("latin", "f"): "Anna Bella Clara Diana Emma Flora Greta Helena Irene Julia Karin Laura Maria Nora Olivia Paula Rosa Sofia Teresa Vera",
     ("cyrillic", "m"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Леонид Максим Никита Олег Павел Роман Семён Тимур",
     ("cyrillic", "f"): "Анна Вера Галина Дарья Елена Жанна Ирина Клара Лариса Мария Нина Ольга Полина Раиса София Татьяна",
+    ("greek", "m"): "Αλέξανδρος Βασίλης Γιώργος Δημήτρης Ηλίας Κώστας Λεωνίδας Μιχάλης Νίκος Παύλος Στέφανος Χρήστος",
+    ("greek", "f"): "Αγγελική Βασιλική Γεωργία Δήμητρα Ελένη Ζωή Ιωάννα Κατερίνα Μαρία Νίκη Σοφία Χριστίνα",
 }
 #: Sets of characters that replace each other.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
              "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ")
+#: Capitals and small letters that replace a script's letters outside ALPHABETS. Scripts without a line get the last one.
+OTHER_LETTERS = {
+    r"\p{IsCyrillic}": ("АЕИОУЭЮЯ", "аеиоуыэюя"),
+    r"\p{IsGreek}": ("ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ", "αβγδεζηθικλμνξοπρστυφχψω"),
+    r"\p{IsArmenian}": ("ԱԲԳԴԵԶԷԹԺԻԼԽԾԿՀՁՂՃՄՅՆՇՈՉՊՋՌՍՎՏՐՑՓՔ", "աբգդեզէթժիլխծկհձղճմյնշոչպջռսվտրցփք"),
+    r"\p{L}": ("AEIOU", "aeiou"),
+}
 
 
 def _joined(parts: Column) -> Column:
@@ -68,6 +80,10 @@ def _reshaped(text: Column, digest: Column, kept: int = 0) -> Column:
         for alphabet in ALPHABETS:
             new = new.when(F.instr(F.lit(alphabet), letter) > 0,
                            F.substr(F.lit(alphabet), _byte(digest, place) % len(alphabet) + 1, F.lit(1)))
+        for script, cases in OTHER_LETTERS.items():
+            for case, alphabet in zip((r"\p{Lu}", r"\P{Lu}"), cases):
+                new = new.when(letter.rlike(f"^(?={case}){script}$"),
+                               F.substr(F.lit(alphabet), _byte(digest, place) % len(alphabet) + 1, F.lit(1)))
         return new.otherwise(letter)
     return _joined(F.transform(F.split(text, ""), drawn))
 
@@ -80,18 +96,34 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(body, ((10 - total % 10) % 10).cast("string"))
 
 
+def _bare_name(canonical: Column) -> Column:
+    """A name without the mark of its gender."""
+    return F.regexp_replace(canonical, "^[fm]:", "")
+
+
+def _surname(name: Column) -> Column:
+    return F.substring_index(_bare_name(name), " ", -1)
+
+
+def _compared(kind: Column, value: Column) -> Column:
+    """What no surrogate may have in common with an entity: of names the surname in any case, else all of it."""
+    return F.when(kind == "name", F.lower(_surname(value))).otherwise(value)
+
+
 def _surrogate(kind: Column, canonical: Column, key: str, attempt: int) -> Column:
     """The canonical surrogate that a keyed digest of the entity gives at one attempt."""
     digest = lambda what: F.concat(*[F.sha2(F.concat_ws("\x00", F.lit(f"{key}/{attempt}/{i}"), kind, what), 512) for i in (0, 1)])
     own = digest(canonical)
     octet = lambda i: (_byte(own, F.lit(i)) % 254 + 1).cast("string")
-    gender, surname = F.substring(canonical, 1, 1), F.element_at(F.split(F.regexp_replace(canonical, "^[fm]:", ""), " "), -1)
+    gender, surname = F.substring(canonical, 1, 1), _surname(canonical)
     given = F.lit(None)
     for (script, of), names in GIVEN_NAMES.items():
         names = names.split()
-        given = F.when((gender == of) & (canonical.rlike(r"\p{IsCyrillic}") == (script == "cyrillic")),
+        given = F.when((gender == of) & (F.lit(True) if script == "latin" else canonical.rlike(rf"\p{{Is{script}}}")),
                        F.element_at(F.array(*map(F.lit, names)), _byte(own, F.lit(0)) % len(names) + 1)).otherwise(given)
-    family = _reshaped(surname, digest(surname))
+    # Relatives share a surname, as long as there are enough of its length.
+    family = (_reshaped(surname, digest(surname)) if attempt < SHARED else
+              _reshaped(F.concat(surname, F.substr(surname, F.lit(2), F.lit(attempt - SHARED))), own))
     return (F.when(kind == "email", F.concat(_reshaped(F.substring_index(canonical, "@", 1), own), F.lit("@"),
                                              _reshaped(F.substring_index(F.substring_index(canonical, "@", -1), ".", 1),
                                                        digest(F.substring_index(canonical, "@", -1))), F.lit(".example")))
@@ -122,19 +154,22 @@ def _entities(mentions: DataFrame) -> DataFrame:
 def assign_surrogates(entities: DataFrame, key: str, attempts: int = 50) -> DataFrame:
     """A surrogate for each distinct kind and canonical form, no two alike and none equal to an entity.
 
+    No person gets a surname of the corpus's titled names, or their own given name.
     Each attempt keeps the first claimant of every free surrogate and draws again
     for the others. It fails if entities are left after ``attempts``.
     """
-    real = entities.select("kind", "canonical").distinct()
-    taken = real.select("kind", F.col("canonical").alias("surrogate"))
-    left, done = real, None
+    kind, canonical, surrogate = F.col("kind"), F.col("canonical"), F.col("surrogate")
+    left, done = entities.select("kind", "canonical").distinct(), None
+    real = left.select("kind", _compared(kind, canonical).alias("compared")).distinct()
+    own_word = (kind == "name") & F.arrays_overlap(F.split(_bare_name(canonical), " "), F.split(surrogate, " "))
     first = Window.partitionBy("kind", "surrogate").orderBy("canonical")
     for attempt in range(attempts):
-        drawn = left.withColumn("surrogate", _surrogate(F.col("kind"), F.col("canonical"), key, attempt))
-        free = drawn.join(taken, ["kind", "surrogate"], "left_anti")
+        drawn = left.withColumn("surrogate", _surrogate(kind, canonical, key, attempt)).where(~own_word)
+        free = drawn.withColumn("compared", _compared(kind, surrogate)).join(real, ["kind", "compared"], "left_anti").drop("compared")
+        if done is not None:
+            free = free.join(done.select("kind", "surrogate"), ["kind", "surrogate"], "left_anti")
         won = stored(free.withColumn("place", F.row_number().over(first)).where("place = 1").drop("place"), "surrogates")
         done = won if done is None else done.unionByName(won)
-        taken = taken.unionByName(won.select("kind", "surrogate"))
         left = stored(left.join(won, ["kind", "canonical"], "left_anti"), "unassigned")
         if left.isEmpty():
             return done
