@@ -47,20 +47,24 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
-                max_repeats: float = 2, seed: int = 17, rows_per_range: int = 5000) -> DataFrame:
+                max_repeats: float = 2, seed: int = 17, rows_per_range: int = 5000,
+                carried: tuple[str, ...] = ()) -> DataFrame:
     """How often the mix takes each document.
 
-    Returns doc_id, source, size (words), source_size, target (of the source)
-    and copies. A source's taken words differ from its target by at most half
-    of one document. Keys depend on doc_id and ``seed`` alone, so reruns agree.
+    Returns doc_id, source, size (words), source_size, target (of the source),
+    copies and the columns ``carried``. A source's taken words differ from its
+    target by at most half of one document. Keys depend on ``seed`` and doc_id
+    alone, or on the text where doc_id is null, so reruns agree.
 
     Null texts have size 0; a null source is a source of its own. Rows that
     repeat a doc_id are sampled one by one. A source without words has target
     0 and is not taken. An empty table gives no rows; other columns are ignored.
     """
-    uniform = (F.xxhash64("doc_id", F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
+    # Nulls do not change a hash.
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("text"))
+    uniform = (F.xxhash64("doc_id", unnamed, F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
     keyed = stored(docs.select("doc_id", "source", words_in(F.col("text")).alias("size"),
-                               (-F.log(uniform) / text_quality(F.col("text"))).alias("key")), "mix-keys")
+                               (-F.log(uniform) / text_quality(F.col("text"))).alias("key"), *carried), "mix-keys")
     sizes = keyed.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("source_rows"))
     targets = stored(source_targets(sizes, weights, share, max_repeats), "mix-targets")
 
@@ -80,12 +84,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
             .withColumn("end", end)
             .select("doc_id", "source", "size", "source_size", "target",
                     (epochs + F.when(F.col("end") - F.col("size") / 2 <= left, 1).otherwise(0))
-                    .cast("int").alias("copies")))
+                    .cast("int").alias("copies"), *carried))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, each as often as :func:`mix_sources` takes it, with the documents' columns."""
-    copies = mix_sources(docs, **options).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return (docs.select(*DOCUMENT_COLUMNS).join(copies, "doc_id")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    carried = tuple(c for c in DOCUMENT_COLUMNS if c not in ("doc_id", "source"))
+    return (mix_sources(docs, carried=carried, **options).where("copies > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(*DOCUMENT_COLUMNS))

@@ -237,6 +237,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def without_similar(docs: DataFrame) -> DataFrame:
-    """The documents, with their own columns, less all but the first of each linked group."""
-    others = stored(similar_documents(docs).where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
-    return docs.select(*DOCUMENT_COLUMNS).join(others, "doc_id", "left_anti")
+    """The documents, with their own columns, less all but the first of each linked group.
+
+    Rows whose doc_id is null or repeated are told apart by their content. They
+    come last in their groups, and of equal ones one stays.
+    """
+    docs = docs.select(*DOCUMENT_COLUMNS)
+    unclear = stored(docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_rows"))
+                     .where("_rows > 1 or _id is null"), "unclear-ids")
+    content = F.xxhash64(*DOCUMENT_COLUMNS).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    keyed = (docs.join(unclear, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+             .withColumn("_row", F.when(F.col("_rows").isNotNull(), content).otherwise(F.col("doc_id").cast("long"))))
+    others = stored(similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"))
+                    .where("doc_id != component_id").select(F.col("doc_id").alias("_row")).distinct(), "near-copies")
+    kept = keyed.join(others, "_row", "left_anti")
+    return (kept.where("_rows is null").select(*DOCUMENT_COLUMNS)
+            .unionByName(kept.where("_rows is not null").dropDuplicates(["_row"]).select(*DOCUMENT_COLUMNS)))
