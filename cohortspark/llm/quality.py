@@ -28,7 +28,10 @@ REPEAT = 5
 
 
 def _grams(hashed: HashedTexts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of n-gram, bucket numbers in text order and the place where each text's begin."""
+    """For each kind of n-gram, bucket numbers in text order and the place where each text's begin.
+
+    No n-gram reaches into the next text.
+    """
     for values, starts, sizes in ((hashed.codes, hashed.starts, CHARACTER_GRAMS), (hashed.words, hashed.word_starts, WORD_GRAMS)):
         values = (values if values is hashed.words else values.astype(np.uint64)) + np.uint64(1)
         for size in sizes:
@@ -36,7 +39,8 @@ def _grams(hashed: HashedTexts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             for i in range(size):
                 grams[:len(values) - i] = grams[:len(values) - i] * np.uint64(0x9E3779B97F4A7C15) + values[i:]
             grams = (grams * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - 17)
-            yield grams.astype(np.int64), starts
+            inside = np.arange(size, len(values) + size) <= np.repeat(starts[1:], np.diff(starts))
+            yield grams[inside].astype(np.int64), np.concatenate([[0], np.cumsum(inside)])[starts]
 
 
 def _frequencies(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -90,7 +94,9 @@ def _assess(texts: list[str], model: np.ndarray | None) -> list[np.ndarray]:
     if model is not None:
         margin = np.zeros(len(texts))
         for kind, (grams, starts) in enumerate(_grams(hashed)):
-            margin += hashed.per_text(model[kind * BUCKETS:][grams], starts) / np.maximum(np.diff(starts), 1)
+            counts = np.diff(starts)
+            # Summed text by text, so that rounding does not depend on the texts before.
+            margin += np.bincount(np.repeat(np.arange(len(texts)), counts), model[kind * BUCKETS:][grams], len(texts)) / np.maximum(counts, 1)
         good = sigmoid(margin * model[-2] + model[-1])
     return [hashed.n_words(), hashed.per_text(hashed.lengths, hashed.word_starts),
             np.array([sum(map(t.count, SYMBOLS)) for t in texts], np.int64),
