@@ -1,24 +1,25 @@
-"""Main text of web pages, by the template that pages of one host share.
+"""Main text of web pages: what is left without frames and without the host's template.
 
-A page is cut into regions: the text directly inside each container, under the
-path of containers that leads to it. A region's occurrence vector says how often
-it appears on each page of the host. Regions with equal vectors belong together:
-they come from one template. Within each such class, containers that nest around
-the running text are the template's article slot; menus, notices, adverts and
-text that is the same on every page are its frame. Extraction keeps the slot.
+A page is cut into blocks, each under the path of containers that leads to it.
+Menus, footers, adverts and comments are known by their elements and names. A
+container that holds nearly all of a page's text is no frame, whatever its name.
 
-Vectors are compared by keyed sums, so only a few numbers for each host and path
-are shuffled, never the pages.
+Template text is found by its occurrences: a block that recurs on a host's pages
+beside different other text belongs to the template. Copies of one article recur
+beside the same text, so they are no template. Blocks are counted by digests, so
+the pages themselves are never shuffled for it.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
-from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,15 +37,22 @@ CONTAINERS = frozenset("html head body main article section div nav header foote
                        "ul ol dl table figure details center".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption figcaption blockquote pre hr address summary".split())
 EMPTY = frozenset("br hr img input meta link wbr source area base col embed track".split())
-#: Elements, and words in class, id and role, that mark what frames an article.
-FRAME_TAGS = frozenset("head nav footer aside form menu dialog button".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that frame an article whatever they hold, and words in class, id and role of those that seem to.
+FRAME_TAGS = frozenset("head nav footer aside menu dialog button".split())
 FRAME_WORDS = frozenset(
     "ad ads adv advert advertisement adverts banner sponsor sponsored promo promotion sidebar side nav navbar navigation "
     "menu breadcrumb breadcrumbs footer header masthead comment comments reply replies discussion disqus respond cookie cookies "
     "consent gdpr notice notices alert popup modal overlay share sharing social follow related recommended recommendations "
     "newsletter subscribe subscription signup login search pagination pager widget toolbar copyright legal skip hidden "
     "complementary contentinfo form".split())
+#: Of these, what can be longer than the article itself.
+REPLY_WORDS = frozenset("comment comments reply replies discussion disqus respond cookie cookies consent gdpr".split())
+HOLDER_WORDS = frozenset("article body container content entry main page post site story text wrap wrapper".split())
 ARTICLE = frozenset(["article", "main"])
+PAGE = frozenset(["html", "body", ""])
+#: Characters from which on a block tells one article from another.
+LONG = 60
 SEPARATOR = ">"
 
 
@@ -52,6 +60,7 @@ class Block(NamedTuple):
     path: str
     text: str
     linked: int
+    heading: bool
 
 
 def _label(tag: str, attributes: str) -> str:
@@ -61,24 +70,19 @@ def _label(tag: str, attributes: str) -> str:
     return ".".join([tag, *words])
 
 
-def frames(label: str) -> bool:
-    """Whether a container frames articles instead of holding them."""
-    tag, *words = label.split(".")
-    return tag in FRAME_TAGS or not FRAME_WORDS.isdisjoint(words) or tag == "header"
-
-
 def blocks(html: str) -> list[Block]:
     """Texts of a page in order: character references decoded, white space folded, each with its path."""
     found: list[Block] = []
     path: list[tuple[str, str]] = []
     parts: list[str] = []
     linked = in_link = 0
+    heading = False
 
     def finish() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            found.append(Block(SEPARATOR.join(label for _, label in path), text, min(linked, len(text))))
+            found.append(Block(SEPARATOR.join(label for _, label in path), text, min(linked, len(text)), heading))
         parts.clear()
         linked = 0
 
@@ -92,6 +96,7 @@ def blocks(html: str) -> list[Block]:
         if tag in BLOCKS:
             finish()
             in_link = 0
+            heading = tag in HEADINGS and not m["close"]
         if tag == "a":
             in_link = not m["close"]
         elif tag in EMPTY:
@@ -107,114 +112,134 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
-class Region(NamedTuple):
-    """What the pages of a host hold under one path."""
-    path: str
-    vector: int
-    pages: int
-    length: int
-    linked: int
-    fixed: bool
-
-
-def _is_slot(region: Region) -> bool:
-    return 2 * region.linked <= region.length and not any(map(frames, _below_article(region.path)))
-
-
-def _below_article(path: str) -> list[str]:
-    """The labels of a path that can frame text. An article's own header belongs to it."""
+@lru_cache(1 << 14)
+def _frames(path: str) -> tuple[str, ...] | None:
+    """The containers of a path that seem to frame text, outermost first; None if one does so whatever it holds."""
     labels = path.split(SEPARATOR)
-    inside = next((i for i, x in enumerate(labels) if x.split(".")[0] in ARTICLE), len(labels))
-    return [x for i, x in enumerate(labels) if i < inside or x != "header"]
+    found, in_article = [], False
+    for depth, label in enumerate(labels, 1):
+        tag, *words = label.split(".")
+        if tag in FRAME_TAGS:
+            return None
+        # An article's own header belongs to it.
+        marks = FRAME_WORDS - {"header"} if in_article else FRAME_WORDS
+        if tag not in PAGE and (tag == "form" or tag == "header" and not in_article or not marks.isdisjoint(words)):
+            found.append(SEPARATOR.join(labels[:depth]))
+        in_article |= tag in ARTICLE
+    return tuple(found)
+
+
+def _can_wrap(container: str, held: int, outside: int) -> bool:
+    """Whether a container with a frame's name holds so much of the page's text that it must hold the article."""
+    words = set(container.rsplit(SEPARATOR, 1)[-1].split(".")[1:])
+    if words & REPLY_WORDS:
+        return held > 0 == outside and bool(words & HOLDER_WORDS)
+    return held > 4 * outside
+
+
+def _wrappers(page: list[Block]) -> set[str]:
+    """Containers that have a frame's name but hold the article."""
+    running: dict[str, int] = defaultdict(int)
+    for block in page:
+        running[block.path] += len(block.text) - block.linked
+    found: set[str] = set()
+    while True:
+        outside, held = 0, defaultdict(int)
+        for path, length in running.items():
+            marked = _frames(path)
+            if marked is not None:
+                frame = next((c for c in marked if c not in found), None)
+                if frame is None:
+                    outside += length
+                else:
+                    held[frame] += length
+        able = [c for c, n in held.items() if _can_wrap(c, n, outside)]
+        if not able:
+            return found
+        found.add(max(able, key=held.get))
+
+
+def article_blocks(page: list[Block]) -> list[Block]:
+    """The blocks of all articles of a page in order, without frames.
+
+    Where article elements hold most of the text, these are their blocks. Else
+    they are all text, with lists of links only from containers that hold text.
+    """
+    wrappers = _wrappers(page)
+    inside = [b for b in page if (marked := _frames(b.path)) is not None and wrappers.issuperset(marked)]
+    running = lambda some: sum(len(b.text) - b.linked for b in some)
+    articles = [b for b in inside if any(x.split(".")[0] in ARTICLE for x in b.path.split(SEPARATOR))]
+    if articles and 2 * running(articles) >= running(inside):
+        return articles
+    sizes: dict[str, int] = defaultdict(int)
+    for block in inside:
+        sizes[block.path] += len(block.text) - 2 * block.linked
+    texts = [path for path, size in sizes.items() if size >= 0]
+    common = SEPARATOR.join(os.path.commonprefix([path.split(SEPARATOR) for path in texts]))
+    holders = tuple(p + SEPARATOR for p in {common, *texts} if p.rsplit(SEPARATOR, 1)[-1].split(".")[0] not in PAGE)
+    return [b for b in inside if b.path in texts or (b.path + SEPARATOR).startswith(holders)]
+
+
+def _digest(block: Block) -> int:
+    text = f"{block.path}\n{block.text}".encode("utf-8", "replace")
+    return int.from_bytes(blake2b(text, digest_size=8).digest(), "little", signed=True)
+
+
+def occurrences(page: list[Block]) -> list[tuple[int | None, int]]:
+    """Each distinct block's digest with one of the text beside it, and None with one of the whole page.
+
+    The text beside a block is all other long blocks, or the longest if none is long.
+    """
+    sizes = {_digest(b): len(b.text) for b in page}
+    long = {d for d, size in sizes.items() if size >= LONG}
+    total = sum(long)
+    longest = sorted(sizes, key=lambda d: (-sizes[d], d))[:2]
+    signed = lambda x: (x + (1 << 63)) % (1 << 64) - (1 << 63)
+    beside = lambda d: signed(total - d * (d in long)) if long - {d} else next((x for x in longest if x != d), 0)
+    return [(None, signed(sum(sizes))), *((d, beside(d)) for d in sizes)]
 
 
-def article_slots(regions: list[Region], share: float = 0.8) -> list[str]:
-    """Paths of the containers that hold articles, one for each class of regions, the most used first.
+def main_text(html: str, template: set[int]) -> str:
+    """The page's article blocks that are not in ``template``; all of them if it has no others.
 
-    A class is nested: from the outermost container inwards, the slot is the last
-    one that still holds ``share`` of the class's running text.
+    A heading stays if the text below it does, since many articles share headings.
     """
-    classes: dict[int, list[Region]] = defaultdict(list)
-    for region in regions:
-        if _is_slot(region) and not region.fixed:
-            classes[region.vector].append(region)
-    found = []
-    for members in classes.values():
-        held: dict[tuple[str, ...], int] = defaultdict(int)
-        for region in members:
-            labels = region.path.split(SEPARATOR)
-            for depth in range(1, len(labels) + 1):
-                held[tuple(labels[:depth])] += region.length
-        whole = sum(region.length for region in members)
-        slot = max((p for p, n in held.items() if n >= share * whole), key=len)
-        semantic = [i for i, label in enumerate(slot) if label.split(".")[0] in ARTICLE]
-        found.append((-whole, SEPARATOR.join(slot[:semantic[0] + 1] if semantic else slot)))
-    return list(dict.fromkeys(path for _, path in sorted(found)))
-
-
-def main_text(html: str, slots: list[str], fixed: set[str]) -> str:
-    """The page's blocks inside the first of ``slots`` that it has; a page with none is its own template."""
-    page = blocks(html)
-    under = lambda path, slot: path == slot or path.startswith(slot + SEPARATOR)
-    slot = next((s for s in slots if any(under(b.path, s) for b in page)), None)
-    if slot is None:
-        own = [Region(p, 0, 1, length, linked, False) for p, (length, linked, _) in _regions(page).items()]
-        slot = next(iter(article_slots(own)), None)
-    if slot is None:
-        return ""
-    return "\n\n".join(b.text for b in page if under(b.path, slot) and b.path not in fixed
-                       and not any(map(frames, _below_article(b.path))))
-
-
-def _regions(page: list[Block]) -> dict[str, tuple[int, int, int]]:
-    """Length, linked length and checksum of the text under each path."""
-    found: dict[str, tuple[int, int, int]] = {}
-    for block in page:
-        length, linked, check = found.get(block.path, (0, 0, 0))
-        found[block.path] = length + len(block.text), linked + block.linked, crc32(block.text.encode("utf-8", "replace"), check)
-    return found
+    page = article_blocks(blocks(html))
+    kept: list[str] = []
+    below = False
+    for block in reversed(page if template else ()):
+        below = below and block.heading or _digest(block) not in template
+        if below:
+            kept.append(block.text)
+    return "\n\n".join(reversed(kept) if kept else (b.text for b in page))
 
 
 def _host(url) -> F.Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
 
 
-def host_templates(pages: DataFrame, least: float = 0.02) -> DataFrame:
-    """Per host: slots (paths that hold articles) and fixed (paths below them with one text on every page).
+def host_templates(pages: DataFrame, least: float = 0.1, least_pages: int = 5) -> DataFrame:
+    """Per host the digests of its template's blocks.
 
-    Paths on fewer than ``least`` of a host's pages are no template, which also
-    bounds what is gathered for a host.
+    They recur beside at least ``least_pages`` different texts, and on a share of
+    ``least`` of the host's different pages, more than near copies of one article
+    usually take up. That also bounds what is gathered for a host.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "html"):
-            rows = [(page, host, path, *figures)
-                    for page, host, html in zip(*(batch.column(c).to_pylist() for c in ("page_id", "host", "html")))
-                    for path, figures in {"": (0, 0, 0), **_regions(blocks(html or ""))}.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)],
-                                             names=["page_id", "host", "path", "length", "linked", "check"])
-
-    regions = (pages.select("page_id", _host(F.col("url")).alias("host"), "html")
-               .mapInArrow(run, "page_id bigint, host string, path string, length bigint, linked bigint, check bigint")
-               .groupBy("host", "path")
-               # Equal sets of pages give equal keyed sums.
-               .agg(F.expr("bit_xor(xxhash64(page_id))").alias("vector"), F.count(F.lit(1)).alias("pages"),
-                    F.sum("length").alias("length"), F.sum("linked").alias("linked"),
-                    (F.min("check") == F.max("check")).alias("same")))
-    regions = stored(regions, "regions")
-    all_pages = regions.where("path = ''").select("host", F.col("pages").alias("host_pages"))
-    kept = (regions.where("path != ''").join(all_pages, "host").where(F.col("pages") >= least * F.col("host_pages"))
-            .withColumn("fixed", F.col("same") & (F.col("pages") >= 5) & (F.col("length") < 200 * F.col("pages"))))
-    by_host = kept.groupBy("host").agg(F.collect_list(F.struct(*Region._fields)).alias("regions"))
-
-    def deduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            of_hosts = [[Region(**r) for r in regions] for regions in batch.column("regions").to_pylist()]
-            slots = [article_slots(regions) for regions in of_hosts]
-            fixed = [sorted(r.path for r in regions if r.fixed and r.path not in s) for regions, s in zip(of_hosts, slots)]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(slots, pa.list_(pa.string())),
-                                              pa.array(fixed, pa.list_(pa.string()))], names=["host", "slots", "fixed"])
-
-    return by_host.mapInArrow(deduce, "host string, slots array<string>, fixed array<string>")
+            rows = [(host, *found) for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())
+                    for found in occurrences(article_blocks(blocks(html or "")))]
+            hosts, found, beside = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(found, pa.int64()), pa.array(beside, pa.int64())],
+                                             names=["host", "block", "beside"])
+
+    counts = stored(pages.select(_host(F.col("url")).alias("host"), "html")
+                    .mapInArrow(run, "host string, block bigint, beside bigint").distinct()
+                    .groupBy("host", "block").agg(F.count(F.lit(1)).alias("texts"))
+                    .where((F.col("texts") >= least_pages) | F.col("block").isNull()), "occurrences")
+    all_pages = counts.where("block is null").select("host", F.col("texts").alias("host_pages"))
+    return (counts.where("block is not null").join(all_pages, "host").where(F.col("texts") >= least * F.col("host_pages"))
+            .groupBy("host").agg(F.collect_list("block").alias("template")))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -230,11 +255,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "html"):
-            texts = [main_text(html, slots or [], set(fixed or ())) if html else ""
-                     for html, slots, fixed in zip(*(batch.column(c).to_pylist() for c in ("html", "slots", "fixed")))]
+            texts = [main_text(html, set(template or ())) if html else ""
+                     for html, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
 
     return (pages.select(F.col("page_id").cast("long"), "url", "html", _host(F.col("url")).alias("host"))
-            .join(templates, "host", "left").select("page_id", "url", "html", "slots", "fixed")
+            .join(templates, "host", "left").select("page_id", "url", "html", "template")
             .mapInArrow(run, "page_id bigint, url string, text string"))
