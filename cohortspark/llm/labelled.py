@@ -24,6 +24,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int,
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
 
 
+def short_labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, most_chars: int,
+                          where: Column | None = None) -> DataFrame:
+    """As ``labelled_sample``, with one text a doc_id and none above ``most_chars``, so its bytes are bounded too."""
+    brief = docs.where(F.coalesce(F.length("text"), F.lit(0)) <= most_chars)
+    return labelled_sample(brief, labels, label, rows, where).groupBy("doc_id").agg(
+        F.min("text").alias("text"), F.max("label").alias("label"))
+
+
 def fit_in_task(sample: DataFrame, fit: Callable[[list[str], np.ndarray], Any]) -> Any:
     """Run ``fit(texts, labels)`` in one task over a bounded sample and bring back what it returns.
 

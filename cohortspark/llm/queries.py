@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm import bpe, mixing, neighbours, packing, pages, quality, sharding, similarity, surrogates, toxicity
+from cohortspark.llm import (bpe, compression, mixing, neighbours, packing, pages, quality, resampling, sharding, similarity,
+                             surrogates, toxicity)
 from cohortspark.llm.common import read
 
 
@@ -67,3 +68,16 @@ def nearest_vectors(spark: SparkSession, directory: str) -> DataFrame:
 def main_text(spark: SparkSession, directory: str) -> DataFrame:
     """The article text of every page and its length."""
     return pages.extract_main_text(read(spark, directory, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def resampled_documents(spark: SparkSession, directory: str) -> DataFrame:
+    """The tenth of all documents that a draw weighted by likeness to the benchmark takes, in order, and all weights."""
+    return resampling.resample(read(spark, directory, "documents"), read(spark, directory, "benchmark"))
+
+
+def compression_quality(spark: SparkSession, directory: str) -> DataFrame:
+    """How likely every document is of good quality, by how well it packs beside good and bad texts."""
+    held_out = toxicity.held_out(F.col("doc_id"))
+    found = compression.good_probabilities(read(spark, directory, "documents"), read(spark, directory, "labels"), where=~held_out)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("good").alias("score"),
+                        (F.col("good") >= 0.3).cast("int").alias("predicted"))
