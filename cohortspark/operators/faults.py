@@ -2,8 +2,9 @@
 
 For 21 rules, three targets each are chosen by a seeded hash of their key
 among rows that do not already break the rule (and that no other planted
-fault touches). Choosing is a top-k by hash (``orderBy().limit(3)``, a
-distributed partial top-k), so only the 63 chosen keys reach the driver. The
+fault touches). Each table is read once for all its rules: a ranking within
+each rule, cut on the map side, brings a few dozen candidates to the driver,
+which takes the first that are free. The
 changes are applied as literal CASE expressions on those keys, one pass per
 table; repeated rows are added with a union. The manifest records every
 change so the audit's recall can be measured.
@@ -12,14 +13,16 @@ change so the audit's recall can be measured.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortspark.functions import exact_in, valid_date
-from cohortspark.operators.dedupe import first_copy
+from cohortspark.operators.dedupe import STAMP, first_copy
 from cohortspark.operators.models import seeded_hash
 from cohortspark.sources.schemas import ASSESSMENT_AGES, PARENT_ROLES, REGION_CODES, SOURCE_TABLES
 
@@ -65,130 +68,156 @@ def _unique_keys(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == 1).select(key)
 
 
-def _pick(df: DataFrame, key: str, seed: int, rule: str, used: set, k: int = 3) -> list:
-    """k rows with the least seeded hash of their key, skipping keys already used."""
-    cand = df.filter(~F.col(key).isin(list(used))) if used else df
-    return cand.orderBy(seeded_hash(seed, F.lit(rule), F.col(key)), key).limit(k).collect()
+#: Planted faults of each rule.
+TARGETS = 3
 
 
-def plan_faults(tables, seed: int = 20260715) -> Plan:
-    """Choose three targets per rule and the change that plants each fault."""
-    plan = Plan()
-    fam, par = tables["families"], tables["parents"]
-    ch, ev = tables["children_births"], tables["parental_mh_events"]
-    ed, out = tables["education_assessments"], tables["offspring_outcomes"]
-    used = plan.used
+class Candidates:
+    """For each rule of a table the rows that could be made to break it, by a seeded hash of their key.
+
+    A rule brings as many rows as all rules together can use up, so enough are left
+    for each whatever the others take.
+    """
+
+    def __init__(self, df: DataFrame, key: str, seed: int, rules: dict[str, Column], spare: int = 0):
+        named = F.filter(F.array(*[F.when(able, F.lit(rule)) for rule, able in rules.items()]), lambda r: r.isNotNull())
+        rows = df.withColumn("_rule", F.explode(named))
+        order = Window.partitionBy("_rule").orderBy(seeded_hash(seed, F.col("_rule"), F.col(key)), key)
+        most = TARGETS * len(rules) + spare
+        self.key, self.rows = key, defaultdict(list)
+        for r in sorted(rows.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= most).collect(),
+                        key=lambda r: r["_place"]):
+            self.rows[r["_rule"]].append(r)
+
+    def take(self, rule: str, used: set, unless: Callable[[Row], bool] = lambda row: False) -> list[Row]:
+        """The rule's first rows whose keys are not ``used``."""
+        return [r for r in self.rows[rule] if r[self.key] not in used and not unless(r)][:TARGETS]
+
+
+def _earlier(day: date, days: int) -> str:
+    return (day - timedelta(days=days)).isoformat()
+
 
-    # Families: invalid region code; missing quintile.
-    for r in _pick(fam.filter(exact_in("region_code", REGION_CODES)), "family_id", seed, "FAM001", used["families"]):
+def _plan_families(plan: Plan, families: DataFrame, seed: int) -> None:
+    found = Candidates(families, "family_id", seed, {
+        "FAM001": exact_in("region_code", REGION_CODES), "FAM002": F.col("socioeconomic_quintile").between(1, 5)})
+    used = plan.used["families"]
+    for r in found.take("FAM001", used):
         plan.change("FAM001", "families", r["family_id"], "region_code", r["region_code"], "REGION_Z",
                     "region set to a code outside the list")
-    ok_q = F.col("socioeconomic_quintile").between(1, 5)
-    for r in _pick(fam.filter(ok_q), "family_id", seed, "FAM002", used["families"]):
+    for r in found.take("FAM002", used):
         plan.change("FAM002", "families", r["family_id"], "socioeconomic_quintile", r["socioeconomic_quintile"], None,
                     "quintile set to null")
 
-    # Parents: missing role; a second mother in a family.
-    role_n = (par.filter(exact_in("parent_role", PARENT_ROLES)).groupBy("family_id", "parent_role")
-              .agg(F.count(F.lit(1)).alias("_n")))
-    single = role_n.filter(F.col("_n") == 1)
-    clean_fams = (single.groupBy("family_id").agg(F.count(F.lit(1)).alias("_roles"))
-                  .filter(F.col("_roles") == 2).select("family_id"))
-    par_clean = par.join(clean_fams, "family_id", "left_semi")
-    for r in _pick(par_clean.filter(F.col("parent_role") == "father"), "parent_id", seed, "PAR002", used["parents"]):
+
+def _plan_parents(plan: Plan, parents: DataFrame, seed: int) -> None:
+    mothers, fathers = (F.count_if(F.col("parent_role") == role) for role in PARENT_ROLES)
+    pairs = parents.groupBy("family_id").agg(((mothers == 1) & (fathers == 1)).alias("_pair"))
+    found = Candidates(parents.join(pairs, "family_id", "left"), "parent_id", seed, {
+        "PAR002": F.col("_pair") & (F.col("parent_role") == "father"), "PAR001": exact_in("parent_role", PARENT_ROLES)})
+    used = plan.used["parents"]
+    second = found.take("PAR002", used)
+    for r in second:
         plan.change("PAR002", "parents", r["parent_id"], "parent_role", r["parent_role"], "mother",
                     "father relabelled mother, so the family has two mothers")
-        used["families_par"].add(r["family_id"])
-    par_001 = par.filter(exact_in("parent_role", PARENT_ROLES) & ~F.col("family_id").isin(list(used["families_par"])))
-    for r in _pick(par_001, "parent_id", seed, "PAR001", used["parents"]):
+    families = {r["family_id"] for r in second}
+    for r in found.take("PAR001", used, lambda r: r["family_id"] in families):
         plan.change("PAR001", "parents", r["parent_id"], "parent_role", r["parent_role"], None, "role set to null")
 
-    # Children: only children whose id is unique, taken as their one row.
-    first = ch.join(_unique_keys(ch, "child_id"), "child_id", "left_semi")
-    fam_keys = fam.select("family_id").distinct()
-    pids = par.select(F.col("parent_id").alias("_pid"), F.col("family_id").alias("_pfam"))
-    linked = (first.join(fam_keys, "family_id", "left_semi")
-              .join(pids.withColumnsRenamed({"_pid": "mother_id", "_pfam": "_mfam"}), "mother_id")
-              .join(pids.withColumnsRenamed({"_pid": "father_id", "_pfam": "_ffam"}), "father_id")
-              .filter((F.col("_mfam") == F.col("family_id")) & (F.col("_ffam") == F.col("family_id"))
-                      & (F.col("mother_id") != F.col("father_id"))))
-    for r in _pick(first, "child_id", seed, "KEY001", used["children_births"]):
-        plan.copy("KEY001", "children_births", r["child_id"], "child row sent twice")
-    for r in _pick(linked, "child_id", seed, "KEY002", used["children_births"]):
-        plan.change("KEY002", "children_births", r["child_id"], "family_id", r["family_id"], None,
-                    "family key removed")
-    for i, rule in enumerate(["CH001", "CH002"]):
-        col = "mother_id" if i == 0 else "father_id"
-        for n, r in enumerate(_pick(linked, "child_id", seed, rule, used["children_births"])):
-            new = f"{'M' if i == 0 else 'P'}-ORPHAN{n + 1:04d}"
-            plan.change(rule, "children_births", r["child_id"], col, r[col], new, f"{col} replaced by an unknown key")
-    targets = _pick(linked, "child_id", seed, "CH003", used["children_births"])
-    donors = _pick(linked.filter(~F.col("family_id").isin([t["family_id"] for t in targets])), "child_id", seed,
-                   "CH003-donor", set())
-    for a, b in zip(targets, donors):
-        plan.change("CH003", "children_births", a["child_id"], "mother_id", a["mother_id"], b["mother_id"],
-                    "mother key borrowed from another family")
-    for r in _pick(linked, "child_id", seed, "CH004", used["children_births"]):
-        plan.change("CH004", "children_births", r["child_id"], "father_id", r["father_id"], r["mother_id"],
-                    "father key copied from mother")
-    b, c = valid_date("birth_date"), valid_date("conception_date")
-    dated = linked.filter(b.isNotNull() & c.isNotNull() & (c <= b)).withColumn("_b", b)
-    for r in _pick(dated, "child_id", seed, "CHR001", used["children_births"]):
-        new = (r["_b"]).fromordinal(r["_b"].toordinal() + 30).isoformat()
-        plan.change("CHR001", "children_births", r["child_id"], "conception_date", r["conception_date"], new,
+
+def _plan_children(plan: Plan, children: DataFrame, families: DataFrame, parents: DataFrame, seed: int) -> None:
+    """Only children whose id is unique are changed, taken as their one row."""
+    name = "children_births"
+    once = children.join(_unique_keys(children, "child_id"), "child_id", "left_semi")
+    theirs = parents.groupBy("parent_id").agg(F.min("family_id").alias("_family"))
+    of = lambda role: theirs.select(F.col("parent_id").alias(f"{role}_id"), F.col("_family").alias(f"_{role}_family"))
+    known = families.select("family_id").distinct().withColumn("_known", F.lit(True))
+    rows = once.join(known, "family_id", "left").join(of("mother"), "mother_id", "left").join(of("father"), "father_id", "left")
+    linked = (F.col("_known") & (F.col("_mother_family") == F.col("family_id")) & (F.col("_father_family") == F.col("family_id"))
+              & (F.col("mother_id") != F.col("father_id")))
+    birth, conception = valid_date("birth_date"), valid_date("conception_date")
+    found = Candidates(rows.withColumn("_birth", birth), "child_id", seed, {
+        "KEY001": F.lit(True), **{rule: linked for rule in ("KEY002", "CH001", "CH002", "CH003", "CH003-donor", "CH004")},
+        "CHR001": linked & (conception <= birth)})
+    used = plan.used[name]
+    for r in found.take("KEY001", used):
+        plan.copy("KEY001", name, r["child_id"], "child row sent twice")
+    for r in found.take("KEY002", used):
+        plan.change("KEY002", name, r["child_id"], "family_id", r["family_id"], None, "family key removed")
+    for rule, column, prefix in (("CH001", "mother_id", "M"), ("CH002", "father_id", "P")):
+        for n, r in enumerate(found.take(rule, used), 1):
+            plan.change(rule, name, r["child_id"], column, r[column], f"{prefix}-ORPHAN{n:04d}", f"{column} replaced by an unknown key")
+    targets = found.take("CH003", used)
+    theirs = {r["family_id"] for r in targets}
+    for r, donor in zip(targets, found.take("CH003-donor", set(), lambda r: r["family_id"] in theirs)):
+        plan.change("CH003", name, r["child_id"], "mother_id", r["mother_id"], donor["mother_id"], "mother key borrowed from another family")
+    for r in found.take("CH004", used):
+        plan.change("CH004", name, r["child_id"], "father_id", r["father_id"], r["mother_id"], "father key copied from mother")
+    for r in found.take("CHR001", used):
+        plan.change("CHR001", name, r["child_id"], "conception_date", r["conception_date"], _earlier(r["_birth"], -30),
                     "conception moved to 30 days after birth")
-    single_rows = first.filter(F.col("family_id").isNotNull() & (F.col("multiple_birth") == F.lit(False)))
-    orders = (single_rows.groupBy("family_id")
-              .agg(F.count(F.lit(1)).alias("_n"), F.count_distinct("birth_order").alias("_d"),
-                   F.min(F.struct("birth_order", "child_id")).alias("_first"),
-                   F.max(F.struct("birth_order", "child_id")).alias("_last"))
-              .filter((F.col("_n") >= 2) & (F.col("_n") == F.col("_d"))))
-    # Families any earlier child fault touches are skipped, so the copied order stays a repeat.
-    touched = first.filter(F.col("child_id").isin(list(used["children_births"]))).select("family_id").distinct()
-    free = orders.join(touched, "family_id", "left_anti").select("family_id", "_first", "_last")
-    for r in _pick(free, "family_id", seed, "SIB001", set()):
-        last = r["_last"]
-        plan.change("SIB001", "children_births", last["child_id"], "birth_order", last["birth_order"],
-                    r["_first"]["birth_order"], "birth order copied from an older sibling")
-
-    # Events and assessments: only unique ids.
-    ev1 = ev.join(_unique_keys(ev, "event_id"), "event_id", "left_semi")
-    for r in _pick(ev1, "event_id", seed, "KEY003", used["parental_mh_events"]):
-        plan.copy("KEY003", "parental_mh_events", r["event_id"], "event row sent twice")
-    for r in _pick(ev1.filter(valid_date("event_date").isNotNull()), "event_id", seed, "EVT001",
-                   used["parental_mh_events"]):
-        plan.change("EVT001", "parental_mh_events", r["event_id"], "event_date", r["event_date"], "not-a-date",
+    # Families that any of these faults touches are skipped, so the copied order stays a repeat.
+    touched = {r["family_id"] for rows in found.rows.values() for r in rows if r["child_id"] in used}
+    child = F.struct("birth_order", "child_id")
+    orders = (once.where(F.col("family_id").isNotNull() & ~F.col("multiple_birth")).groupBy("family_id")
+              .agg(F.count(F.lit(1)).alias("_n"), F.count_distinct("birth_order").alias("_d"), F.min(child).alias("_first"),
+                   F.max(child).alias("_last")))
+    free = Candidates(orders, "family_id", seed, {"SIB001": (F.col("_n") >= 2) & (F.col("_n") == F.col("_d"))}, spare=len(touched))
+    for r in free.take("SIB001", touched):
+        plan.change("SIB001", name, r["_last"]["child_id"], "birth_order", r["_last"]["birth_order"], r["_first"]["birth_order"],
+                    "birth order copied from an older sibling")
+
+
+def _plan_events(plan: Plan, events: DataFrame, seed: int) -> None:
+    name = "parental_mh_events"
+    once = events.join(_unique_keys(events, "event_id"), "event_id", "left_semi")
+    found = Candidates(once, "event_id", seed, {"KEY003": F.lit(True), "EVT001": valid_date("event_date").isNotNull()})
+    for r in found.take("KEY003", plan.used[name]):
+        plan.copy("KEY003", name, r["event_id"], "event row sent twice")
+    for r in found.take("EVT001", plan.used[name]):
+        plan.change("EVT001", name, r["event_id"], "event_date", r["event_date"], "not-a-date",
                     "event date replaced by text that is not a date")
-    ed1 = ed.join(_unique_keys(ed, "assessment_id"), "assessment_id", "left_semi")
-    for r in _pick(ed1, "assessment_id", seed, "KEY004", used["education_assessments"]):
-        plan.copy("KEY004", "education_assessments", r["assessment_id"], "assessment row sent twice")
-    for r in _pick(ed1.filter(exact_in("assessment_age_years", ASSESSMENT_AGES)), "assessment_id", seed, "EDU001",
-                   used["education_assessments"]):
-        plan.change("EDU001", "education_assessments", r["assessment_id"], "assessment_age_years",
-                    r["assessment_age_years"], 9, "age set to an unscheduled age")
-    scored = ed1.filter((F.col("assessment_status") == "observed") & F.col("standardised_score").between(-4, 4))
-    for r in _pick(scored, "assessment_id", seed, "EDU002", used["education_assessments"]):
-        plan.change("EDU002", "education_assessments", r["assessment_id"], "standardised_score",
-                    r["standardised_score"], None, "score removed from an observed sitting")
-    for r in _pick(scored, "assessment_id", seed, "EDU003", used["education_assessments"]):
-        plan.change("EDU003", "education_assessments", r["assessment_id"], "assessment_status",
-                    r["assessment_status"], "missing", "scored sitting marked missing")
-    for r in _pick(scored, "assessment_id", seed, "EDU004", used["education_assessments"]):
-        plan.change("EDU004", "education_assessments", r["assessment_id"], "standardised_score",
-                    r["standardised_score"], 9.5, "score set outside the plausible range")
-
-    # Outcomes: observed events of children with a valid birth date.
-    births = first_copy(ch).select("child_id", valid_date("birth_date").alias("_birth")).filter(
-        F.col("_birth").isNotNull())
-    obs = (out.filter(F.coalesce(F.col("event_observed"), F.lit(False)) & valid_date("event_date").isNotNull())
-           .join(births, "child_id"))
-    for r in _pick(obs, "outcome_event_id", seed, "OUT001", used["offspring_outcomes"]):
-        new = r["_birth"].fromordinal(r["_birth"].toordinal() - 30).isoformat()
-        plan.change("OUT001", "offspring_outcomes", r["outcome_event_id"], "event_date", r["event_date"], new,
-                    "event dated 30 days before birth")
-    for r in _pick(obs, "outcome_event_id", seed, "OUT002", used["offspring_outcomes"]):
-        plan.change("OUT002", "offspring_outcomes", r["outcome_event_id"], "event_observed", r["event_observed"],
-                    False, "observed flag cleared although the event is dated")
+
+
+def _plan_assessments(plan: Plan, assessments: DataFrame, seed: int) -> None:
+    name, key = "education_assessments", "assessment_id"
+    once = assessments.join(_unique_keys(assessments, key), key, "left_semi")
+    scored = (F.col("assessment_status") == "observed") & F.col("standardised_score").between(-4, 4)
+    found = Candidates(once, key, seed, {"KEY004": F.lit(True), "EDU001": exact_in("assessment_age_years", ASSESSMENT_AGES),
+                                         "EDU002": scored, "EDU003": scored, "EDU004": scored})
+    for r in found.take("KEY004", plan.used[name]):
+        plan.copy("KEY004", name, r[key], "assessment row sent twice")
+    for rule, column, new, what in (
+            ("EDU001", "assessment_age_years", 9, "age set to an unscheduled age"),
+            ("EDU002", "standardised_score", None, "score removed from an observed sitting"),
+            ("EDU003", "assessment_status", "missing", "scored sitting marked missing"),
+            ("EDU004", "standardised_score", 9.5, "score set outside the plausible range")):
+        for r in found.take(rule, plan.used[name]):
+            plan.change(rule, name, r[key], column, r[column], new, what)
+
+
+def _plan_outcomes(plan: Plan, outcomes: DataFrame, children: DataFrame, seed: int) -> None:
+    """Observed events of children with a valid birth date."""
+    name, key = "offspring_outcomes", "outcome_event_id"
+    births = first_copy(children.select("child_id", "birth_date", STAMP)).select("child_id", valid_date("birth_date").alias("_birth"))
+    dated = F.col("event_observed") & valid_date("event_date").isNotNull() & F.col("_birth").isNotNull()
+    found = Candidates(outcomes.join(births, "child_id"), key, seed, {"OUT001": dated, "OUT002": dated})
+    for r in found.take("OUT001", plan.used[name]):
+        plan.change("OUT001", name, r[key], "event_date", r["event_date"], _earlier(r["_birth"], 30), "event dated 30 days before birth")
+    for r in found.take("OUT002", plan.used[name]):
+        plan.change("OUT002", name, r[key], "event_observed", r["event_observed"], False,
+                    "observed flag cleared although the event is dated")
+
+
+def plan_faults(tables, seed: int = 20260715) -> Plan:
+    """Choose three targets per rule and the change that plants each fault."""
+    plan = Plan()
+    _plan_families(plan, tables["families"], seed)
+    _plan_parents(plan, tables["parents"], seed)
+    _plan_children(plan, tables["children_births"], tables["families"], tables["parents"], seed)
+    _plan_events(plan, tables["parental_mh_events"], seed)
+    _plan_assessments(plan, tables["education_assessments"], seed)
+    _plan_outcomes(plan, tables["offspring_outcomes"], tables["children_births"], seed)
     return plan
 
 

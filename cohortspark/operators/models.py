@@ -129,18 +129,18 @@ def split_summary(split_frame: DataFrame) -> DataFrame:
 
 
 def assign_folds(dev: DataFrame, seed: int = 20260715, n_folds: int = 2) -> DataFrame:
-    """Deal whole families to folds, round-robin by seeded hash within label strata.
+    """Deal whole families to folds in turn, those with most positives first, then the largest, ties by seeded hash.
 
-    Strata are families with and without a positive label; if that leaves a
-    fold empty, families are dealt again without regard to label.
+    Neighbours in that order are alike, so folds differ by no more positives than
+    one family has.
     """
-    fam = dev.groupBy(GROUP).agg(F.max(LABEL).alias("_stratum"))
-    h = seeded_hash(seed + 1, F.col(GROUP))
-    strat = _ranked(fam, GROUP, h, ["_stratum"]).withColumn("fold", (F.col("_rank") % n_folds + 1).cast("int"))
-    counts = {r["fold"]: r["n"] for r in strat.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if len(counts) < n_folds:
-        strat = _ranked(fam, GROUP, h).withColumn("fold", (F.col("_rank") % n_folds + 1).cast("int"))
-    return dev.join(strat.select(GROUP, "fold"), GROUP, "inner")
+    def most(n: Column, bits: int) -> Column:
+        return F.lit(2 ** bits - 1) - F.least(n, F.lit(2 ** bits - 1))
+
+    fam = dev.groupBy(GROUP).agg(F.sum(LABEL).cast("bigint").alias("_positives"), F.count(F.lit(1)).alias("_size"))
+    order = (most(F.col("_positives"), 15) * 2 ** 15 + most(F.col("_size"), 15)) * 2 ** 32 + seeded_hash(seed + 1, F.col(GROUP))
+    folds = _ranked(fam, GROUP, order).select(GROUP, (F.col("_rank") % n_folds + 1).cast("int").alias("fold"))
+    return dev.join(folds, GROUP, "inner")
 
 
 def fold_summary(folded: DataFrame) -> DataFrame:
@@ -269,21 +269,20 @@ def fit_boosted(train: DataFrame, depth: int = 4, prep: Preprocessing | None = N
     """Gradient-boosted trees on unscaled, imputed features, cut at the round with the least held-out loss.
 
     All rounds are fitted without a tenth of the families, whose log loss after
-    each round then chooses the number of trees. Boosting adds trees one by one,
-    so fitting that many rounds on the same rows gives the first trees again.
+    each round then chooses the number of trees. The model that is returned has so
+    many trees and is fitted on all rows.
     """
     prep = prep or Preprocessing.fit(train)
     ready = Pipeline(stages=prep.stages(scale=False)).fit(train)
     held = F.coalesce(seeded_hash(seed + 7, F.col(GROUP)) % 1000 < int(validation_share * 1000), F.lit(False))
     kept, unseen = ready.transform(train.filter(~held)), ready.transform(train.filter(held))
+    best = rounds
     gbt = GBTClassifier(featuresCol="features", labelCol=LABEL, maxIter=rounds, stepSize=rate, maxDepth=depth,
                         seed=seed)
-    model = gbt.fit(kept)
     if not unseen.isEmpty():
-        losses = model.evaluateEachIteration(unseen)
+        losses = gbt.fit(kept).evaluateEachIteration(unseen)
         best = losses.index(min(losses)) + 1
-        if best < rounds:
-            model = gbt.fit(kept, {gbt.maxIter: best})
+    model = gbt.fit(ready.transform(train), {gbt.maxIter: best})
     return PipelineModel(stages=[*ready.stages, model])
 
 

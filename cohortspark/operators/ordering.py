@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.joins import join_keys
+from cohortspark.sources.storage import materialize
 
 DEFAULT_BUCKETS = 256
 
@@ -50,7 +51,9 @@ def ordered_counts(df: DataFrame, value: str, weights: Mapping[str, Column],
         F.array_distinct(F.percentile_approx(value, probs, 10 * buckets)).alias("_edges"))
     b = _bucket_of(F.col(value), F.col("_edges"))
     bucket = (F.lit(buckets) - b) if descending else b
-    with_bucket = join_keys(per_value, edges, g).withColumn("_bucket", bucket).drop("_edges")
+    # Stored before it is used twice: edges are approximate, and a task that ran again after a lost
+    # executor could cut the ranges elsewhere than the totals assume.
+    with_bucket = materialize(join_keys(per_value, edges, g).withColumn("_bucket", bucket).drop("_edges"))
     bucket_totals = with_bucket.groupBy(*g, "_bucket").agg(
         F.count(F.lit(1)).alias("_nvals"), *[F.sum(n).alias(f"_b_{n}") for n in names])
     before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -82,7 +85,6 @@ def exact_quantiles(df: DataFrame, value: str, probs: Iterable[float],
     values). Returns one row per group and ``q``: group columns, ``q``, ``value``
     (null when the group has no values).
     """
-    from cohortspark.sources.storage import materialize
     g = list(group_cols)
     # The running counts (one row per distinct value) feed three branches below;
     # computing them once keeps each branch from repeating the bucketed sort.

@@ -162,6 +162,13 @@ def score_percentiles_approx(assessments: DataFrame, probs: Sequence[float] = (0
                     *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
 
 
+def follow_up_ends(follow_up: DataFrame) -> DataFrame:
+    """Per child the date that its latest follow-up row gives as the end; null if that is unreadable."""
+    return (follow_up.groupBy("child_id")
+            .agg(F.max_by("follow_up_end_date", F.struct("record_created_at", "follow_up_id")).alias("_end"))
+            .select("child_id", valid_date("_end").alias("_end")))
+
+
 def attrition_by_exposure(children: DataFrame, wide: DataFrame, follow_up: DataFrame, until: str = "2026-06-30",
                           ages: tuple[int, ...] = (8, 10, 12, 14)) -> DataFrame:
     """Children lost to follow-up before each assessment age, by maternal pregnancy exposure.
@@ -170,13 +177,10 @@ def attrition_by_exposure(children: DataFrame, wide: DataFrame, follow_up: DataF
     The latest follow-up row tells when a child's follow-up ends; without one, or
     with an unreadable date, the end is unknown and left out of the share.
     """
-    ends = (follow_up.groupBy("child_id")
-            .agg(F.max_by("follow_up_end_date", F.struct("record_created_at", "follow_up_id")).alias("_end"))
-            .select("child_id", valid_date("_end").alias("_end")))
     days = lambda later, earlier: F.datediff(later, earlier)
     reached = F.col("assessment_age_years") * 365.25
     rows = (children.select("child_id", valid_date("birth_date").alias("_birth")).where("_birth is not null")
-            .join(wide.select("child_id", "maternal_pregnancy_exposure"), "child_id", "left").join(ends, "child_id", "left")
+            .join(wide.select("child_id", "maternal_pregnancy_exposure"), "child_id", "left").join(follow_up_ends(follow_up), "child_id", "left")
             .withColumn("assessment_age_years", F.explode(F.array(*[F.lit(a).cast("long") for a in ages])))
             .where(days(F.lit(until).cast("date"), F.col("_birth")) >= reached))
     counted = rows.groupBy("assessment_age_years", F.col("maternal_pregnancy_exposure").cast("int").alias("maternal_pregnancy_exposure")).agg(

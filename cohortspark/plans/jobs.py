@@ -11,6 +11,7 @@ products built from them.
 from __future__ import annotations
 
 import json
+import logging
 import os
 from datetime import datetime, timezone
 
@@ -28,6 +29,7 @@ from cohortspark.operators.dedupe import first_copy
 from cohortspark.sources.storage import materialize, new_run_id, publish, shared_dir, write_text
 from cohortspark.sources.tables import CSV_OPTIONS, read_source_tables, sorted_for_write
 
+LOG = logging.getLogger(__name__)
 ISSUE_ORDER = ["rule_id", "record_id"]
 
 
@@ -125,12 +127,17 @@ class ReleaseBlocked(RuntimeError):
 
 def privacy_scan_job(spark: SparkSession, directory: str, out_dir: str | None = None,
                      fail: bool = True) -> DataFrame:
-    """Scan text and tables, write the findings, and fail when any exists (unless ``fail`` is off)."""
-    t = read_source_tables(spark, directory)
+    """Scan text and tables as they are stored, write the findings and their number, and fail when any exists.
+
+    With ``fail`` off the findings are returned instead, for a look at what blocks a release.
+    """
+    t = read_source_tables(spark, directory, declared=False)
     findings = materialize(PV.privacy_findings(PV.text_privacy_scan(t.authored_files), PV.table_privacy_scan(t)))
     root, run = _out(spark, out_dir, "privacy_scan"), new_run_id()
     _csv(findings, root, "privacy_findings", run, ["scan", "location", "line", "pattern", "value"])
     n = findings.count()
+    write_text(spark, os.path.join(root, "privacy_scan_result", f"v={run}.json"), json.dumps({"findings": n, "passed": n == 0}))
+    (LOG.warning if n else LOG.info)("privacy scan: %d finding(s), written to %s", n, root)
     if n and fail:
         raise ReleaseBlocked(f"privacy scan found {n} finding(s); see {root}")
     return findings

@@ -7,6 +7,7 @@ the operators hold the logic.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from datetime import datetime, timezone
 
@@ -24,9 +25,11 @@ from cohortspark.operators import models as ML
 from cohortspark.operators import panel as P
 from cohortspark.operators import privacy as PV
 from cohortspark.operators import provenance as PR
+from cohortspark.operators import survival as SV
 from cohortspark.operators.dedupe import STAMP, first_copy
 from cohortspark.plans import jobs as J
 from cohortspark.plans import prediction as PJ
+from cohortspark.plans import refresh as RF
 from cohortspark.sources import tables as IO
 from cohortspark.streaming import feeds as ST
 from cohortspark.sources.storage import materialize, new_run_id, publish, read_current, shared_dir, write_text
@@ -100,6 +103,11 @@ def attrition_by_exposure(spark: SparkSession, directory: str) -> DataFrame:
     return P.attrition_by_exposure(_first_children(t), _wide(t), follow_up)
 
 
+def exposure_refresh_job(spark: SparkSession, directory: str) -> DataFrame:
+    """The exposure rows that records stored since 2005 changed, in a table kept up to date by deliveries."""
+    return RF.exposure_refresh_job(spark, directory)
+
+
 def family_timeline(spark: SparkSession, directory: str) -> DataFrame:
     t = _tables(spark, directory)
     first = _first_children(t)
@@ -260,6 +268,13 @@ def outcome_by_exposure(spark: SparkSession, directory: str) -> DataFrame:
     return C.outcome_by_exposure(wide, C.outcome_flag(first, t.outcomes))
 
 
+def outcome_survival(spark: SparkSession, directory: str) -> DataFrame:
+    """Share of children free of a self-harm related presentation by age, per maternal pregnancy exposure."""
+    t = _tables(spark, directory)
+    follow_up = spark.read.parquet(IO.table_path(directory, "child_follow_up"))
+    return SV.survival_curve(SV.times_to_event(_first_children(t), _wide(t), t.outcomes, follow_up))
+
+
 def outcome_flag(spark: SparkSession, directory: str) -> DataFrame:
     t = _tables(spark, directory)
     return C.outcome_flag(_first_children(t), t.outcomes)
@@ -320,6 +335,15 @@ def confidence_interval(spark: SparkSession, directory: str) -> DataFrame:
     return E.confidence_interval(_design_comparison(_tables(spark, directory)), level=0.90)
 
 
+def effect_missingness_weighted(spark: SparkSession, directory: str) -> DataFrame:
+    """The naive effect, with children who have a score also standing for similar ones without."""
+    t = _tables(spark, directory)
+    families = t.families.select(E.CLUSTER, "socioeconomic_quintile", "area_context")
+    children = (_wide(t).select("child_id", E.CLUSTER, E.EXPOSURE).join(families, E.CLUSTER, "left")
+                .join(P.score_pivot(t.assessments).select("child_id", E.OUTCOME), "child_id", "left"))
+    return E.effect_missingness_weighted(materialize(children))
+
+
 def effect_by_region(spark: SparkSession, directory: str) -> DataFrame:
     return E.effect_by_region(_facts(_tables(spark, directory), E.CLUSTER, E.OUTCOME, E.EXPOSURE, "region_code"))
 
@@ -473,7 +497,7 @@ def source_tables_read(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def source_tables_write(spark: SparkSession, directory: str) -> DataFrame:
-    out = os.path.join(shared_dir(spark), "source-tables", new_run_id())
+    out = os.path.join(shared_dir(spark), "source-tables")
     return IO.write_source_tables(read_source_tables(spark, directory), out)
 
 
@@ -529,29 +553,30 @@ def run_manifest(spark: SparkSession, directory: str) -> DataFrame:
 # ------------------------------------------------------------------ streaming
 
 
-def _stream_dir(spark: SparkSession, name: str) -> str:
-    return os.path.join(shared_dir(spark), "streams", name, new_run_id())
+def _stream_dir(spark: SparkSession, name: str, directory: str) -> str:
+    """A feed's own folder: the same for each run over the same source, so that a stopped run is taken up again."""
+    return os.path.join(shared_dir(spark), "streams", name, hashlib.sha256(directory.encode()).hexdigest()[:16])
 
 
 def event_stream_exposure(spark: SparkSession, directory: str) -> DataFrame:
     t = _tables(spark, directory)
     return ST.exposure_monitor(spark, _first_children(t), IO.table_path(directory, "parental_mh_events"),
-                               _stream_dir(spark, "event_stream_exposure"))
+                               _stream_dir(spark, "event_stream_exposure", directory))
 
 
 def event_latest_upsert(spark: SparkSession, directory: str) -> DataFrame:
     return ST.upsert_stream(spark, IO.table_path(directory, "parental_mh_events"), "parental_mh_events", "event_id",
-                            _stream_dir(spark, "event_latest_upsert"))
+                            _stream_dir(spark, "event_latest_upsert", directory))
 
 
 def child_record_upsert(spark: SparkSession, directory: str) -> DataFrame:
     return ST.upsert_stream(spark, IO.table_path(directory, "children_births"), "children_births", "child_id",
-                            _stream_dir(spark, "child_record_upsert"))
+                            _stream_dir(spark, "child_record_upsert", directory))
 
 
 def assessment_stream_audit(spark: SparkSession, directory: str) -> DataFrame:
     _, quarantine = ST.validate_assessments(spark, IO.table_path(directory, "education_assessments"),
-                                            _stream_dir(spark, "assessment_stream_audit"))
+                                            _stream_dir(spark, "assessment_stream_audit", directory))
     return quarantine
 
 

@@ -55,6 +55,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it is absent."""
+    fs, p = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create one small text file (markers, metadata) through the Hadoop file system."""
     fs, p = _fs(spark, path)
@@ -116,14 +122,15 @@ def read_current(spark: SparkSession, table_dir: str, fmt: str = "parquet", sche
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for several later actions, cutting its lineage.
+    """Compute ``df`` once for several later actions, and cut its lineage.
 
-    With a checkpoint folder configured this is a reliable checkpoint (it
-    survives the loss of executors); otherwise the rows are persisted in
-    memory and on disk and recomputed from lineage if an executor is lost.
+    The rows are written to the shared folder as Parquet, so they survive the loss
+    of executors and later steps read only the columns they need. The files are
+    removed when the application ends.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    kept = df.persist()
-    kept.count()
-    return kept
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "intermediate", new_run_id())
+    fs, p = _fs(spark, path)
+    df.write.parquet(path)
+    fs.deleteOnExit(p)
+    return spark.read.schema(df.schema).parquet(path)

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortspark.sources.schemas import SOURCE_TABLES, TABLE_SORT_KEYS, raw_schema
 from cohortspark.sources.storage import new_run_id, publish, read_current
@@ -25,6 +26,20 @@ CSV_OPTIONS = {
 }
 
 
+def _text_columns(df: DataFrame, change) -> DataFrame:
+    return df.withColumns({f.name: change(F.col(f.name)) for f in df.schema if isinstance(f.dataType, T.StringType)})
+
+
+def escaped(df: DataFrame) -> DataFrame:
+    """Text for CSV: one backslash more where it begins with one, so that no text looks like the mark of a null."""
+    return _text_columns(df, lambda c: F.regexp_replace(c, r"^\\", r"\\\\"))
+
+
+def unescaped(df: DataFrame) -> DataFrame:
+    """Undo :func:`escaped` after reading."""
+    return _text_columns(df, lambda c: F.regexp_replace(c, r"^\\\\", r"\\"))
+
+
 class MissingTableError(FileNotFoundError):
     """A required source table is absent."""
 
@@ -124,9 +139,11 @@ def write_sorted(df: DataFrame, directory: str, sort_by: list[str], fmt: str = "
     ``fmt`` is parquet or csv. The files, in name order, hold the rows in order.
     Earlier versions stay on disk, but readers see the last one.
     """
-    options = CSV_OPTIONS if fmt == "csv" else {}
-    publish(sorted_for_write(df, sort_by), directory, new_run_id(), fmt, **options)
-    return read_current(df.sparkSession, directory, fmt, schema=df.schema, **options)
+    if fmt == "csv":
+        publish(escaped(sorted_for_write(df, sort_by)), directory, new_run_id(), fmt, **CSV_OPTIONS)
+        return unescaped(read_current(df.sparkSession, directory, fmt, schema=df.schema, **CSV_OPTIONS))
+    publish(sorted_for_write(df, sort_by), directory, new_run_id(), fmt)
+    return read_current(df.sparkSession, directory, fmt, schema=df.schema)
 
 
 def read_report(tables: SourceTables) -> DataFrame:
@@ -154,11 +171,11 @@ def write_source_tables(tables: SourceTables, directory: str) -> DataFrame:
     for name in SOURCE_TABLES:
         df = tables[name]
         sorted_df = sorted_for_write(df, TABLE_SORT_KEYS[name])
-        publish(sorted_df, os.path.join(directory, name), run, "csv", **CSV_OPTIONS)
+        publish(escaped(sorted_df), os.path.join(directory, name), run, "csv", **CSV_OPTIONS)
         counts.append((name, df.count()))
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
 def read_written_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
     """Read back the current version of a table written by :func:`write_source_tables`."""
-    return read_current(spark, os.path.join(directory, name), "csv", schema=raw_schema(name), **CSV_OPTIONS)
+    return unescaped(read_current(spark, os.path.join(directory, name), "csv", schema=raw_schema(name), **CSV_OPTIONS))

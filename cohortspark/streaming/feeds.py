@@ -1,29 +1,30 @@
 """Streaming jobs over arriving source rows.
 
 Each job is a Structured Streaming query with its progress in a checkpoint
-folder, so a stopped job resumes where it left off. Sinks are written through
-``foreachBatch`` as append-only change logs: batch ``b`` writes folder
-``batch=b`` and marks it committed, and a batch already committed is skipped,
-so a replayed batch after a failure neither loses nor doubles rows. Readers
-take the latest version of each key from the log (a grouped aggregate, combined
-map-side), and :func:`compact` folds a log into one snapshot when it grows.
-
-Without a transactional table format, this log-and-compact layout is how a
-keyed upsert stays append-only and restartable: a batch costs its own size,
-not the size of the table.
+folder below ``work_dir``. Give a feed the same folder each time: a job that was
+stopped then goes on where it was, and one that has seen everything returns what
+it stored.
+
+Batches reach their tables through ``foreachBatch``. Current records are kept in
+keyed tables (:mod:`cohortspark.sources.keyed`), of which a batch rewrites only the
+buckets it touches; validated rows are appended, one folder a batch. Both skip a
+batch that they already hold, so a batch that is replayed after a failure
+neither loses nor doubles rows.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions import exact_in, valid_date
 from cohortspark.operators import exposure as X
+from cohortspark.operators.dedupe import latest_copy
+from cohortspark.sources.keyed import KeyedTable
 from cohortspark.sources.schemas import ASSESSMENT_AGES, ASSESSMENT_DOMAINS, ASSESSMENT_STATUSES, raw_schema
 from cohortspark.sources.storage import committed_versions, publish
 
@@ -86,38 +87,28 @@ def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
     q.awaitTermination()
 
 
-def latest_per_key(log: DataFrame, key: str, columns: Sequence[str], stamp: str = "record_created_at") -> DataFrame:
-    """One row per key: the version with the latest stamp (ties are identical copies)."""
-    others = [c for c in columns if c not in (key, stamp)]
-    v = F.max(F.struct(F.col(stamp).alias("_s"), *[F.col(c) for c in others]))
-    return (log.groupBy(key).agg(v.alias("_v"))
-            .select(key, *[F.col(f"_v.{c}").alias(c) for c in others], F.col("_v._s").alias(stamp))
-            .select(*columns))
-
-
-def compact(log: DataFrame, key: str, columns: Sequence[str], out_dir: str, run_id: str) -> str:
-    """Fold a change log into one snapshot version (one row per key)."""
-    return publish(latest_per_key(log, key, columns), out_dir, run_id)
+# ------------------------------------------------------------------ keyed upserts
 
 
-# ------------------------------------------------------------------ keyed upserts
+def upsert(table: KeyedTable, batch: DataFrame, number: int) -> bool:
+    """Merge versioned rows into a keyed table, where the latest version of each key stays."""
+    newest = batch.persist()
+    try:
+        return table.update(newest, lambda old, new: latest_copy(old.unionByName(new), table.key), number)
+    finally:
+        newest.unpersist()
 
 
 def upsert_stream(spark: SparkSession, source: str, table: str, key: str, work_dir: str) -> DataFrame:
     """Merge a stream of versioned rows into a keyed table; returns the current table.
 
-    Each batch is first reduced to its latest version per key, so a batch
-    appends at most one row per key; the current table keeps the latest
-    stored version of each key. Replaying a batch changes nothing.
+    A row with a new key is inserted, one with a later stamp than the stored row
+    replaces it. Replaying a batch changes nothing.
     """
-    columns = [f.name for f in raw_schema(table).fields]
-    log_dir = os.path.join(work_dir, "log")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        append_once(latest_per_key(batch, key, columns), log_dir, batch_id)
-
-    run_available(stream_source(spark, source, table), process, os.path.join(work_dir, "checkpoint"))
-    return latest_per_key(read_log(spark, log_dir, raw_schema(table)), key, columns)
+    current = KeyedTable(spark, os.path.join(work_dir, "current"), key, raw_schema(table))
+    run_available(stream_source(spark, source, table), lambda batch, number: upsert(current, batch, number) and None,
+                  os.path.join(work_dir, "checkpoint"))
+    return current.read()
 
 
 # ------------------------------------------------------------------ exposure monitor
@@ -131,9 +122,9 @@ def exposure_monitor(spark: SparkSession, children_first: DataFrame, events_sour
     with the date range in the join condition, and counted per child, role and
     window by a streaming aggregate whose state lives in the checkpoint. There
     is no watermark, so an event arriving years late still updates its
-    windows. Each batch appends the changed counts to a change log; the result
-    joins the latest counts back to every child window (windows without events
-    count zero) and summarises them as the batch prevalence query does.
+    windows. Each batch replaces the changed counts in a keyed table; the result
+    joins them back to every child window (windows without events count zero) and
+    summarises them as the batch prevalence query does.
     """
     windows = X.child_windows(children_first, spec)
     events = stream_source(spark, events_source, "parental_mh_events")
@@ -144,19 +135,20 @@ def exposure_monitor(spark: SparkSession, children_first: DataFrame, events_sour
                        "window_start", "window_end")
     hits = ev.join(w, (ev["parent_id"] == w["_pid"]) & ev["event_day"].between(w["window_start"], w["window_end"]))
     counts = hits.groupBy(*keys).agg(F.count(F.lit(1)).alias("event_count"), F.min("event_day").alias("first_event_date"))
-    log_dir = os.path.join(work_dir, "log")
+    current = KeyedTable(spark, os.path.join(work_dir, "counts"), "child_id",
+                         "child_id string, parent_role string, window string, event_count bigint, first_event_date date")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        append_once(batch, log_dir, batch_id)
+    def process(batch: DataFrame, number: int) -> None:
+        changed = batch.persist()
+        try:
+            current.update(changed, lambda old, new: old.join(new, keys, "left_anti").unionByName(new), number)
+        finally:
+            changed.unpersist()
 
     q = (counts.writeStream.outputMode("update").foreachBatch(process)
          .option("checkpointLocation", os.path.join(work_dir, "checkpoint")).trigger(availableNow=True).start())
     q.awaitTermination()
-    schema = "child_id string, parent_role string, window string, event_count bigint, first_event_date date, _batch long"
-    log = read_log(spark, log_dir, schema)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct("event_count", "first_event_date"), BATCH).alias("_v"))
-    current = latest.select(*keys, F.col("_v.event_count").alias("event_count"))
-    long = (windows.join(current, keys, "left")
+    long = (windows.join(current.read(), keys, "left")
             .withColumn("event_count", F.coalesce(F.col("event_count"), F.lit(0)).cast("bigint"))
             .withColumn("binary_exposure", (F.col("event_count") > 0).cast("int")))
     return X.exposure_prevalence(long)
