@@ -1,13 +1,20 @@
 """Main text of web pages: what is left without frames and without the host's template.
 
-A page is cut into blocks, each under the path of containers that leads to it.
+A page is cut into text blocks, each under the path of elements that leads to it.
 Menus, footers, adverts and comments are known by their elements and names. A
 container that holds nearly all of a page's text is no frame, whatever its name.
 
-Template text is found by its occurrences: a block that recurs on a host's pages
-beside different other text belongs to the template. Copies of one article recur
-beside the same text, so they are no template. Blocks are counted by digests, so
-the pages themselves are never shuffled for it.
+The template is deduced from where tokens occur. A token is an element, known by
+its path, or a text block at its place. Tokens that occur on exactly the same pages
+of a host have equal occurrence vectors and form a class. A class that holds
+elements and text is a piece of template: wherever that markup is used, it says
+the same. The class that all pages share is the outermost piece, and others nest in
+it. What no piece accounts for fills the template's slots, and is the article.
+
+A sentence that articles merely share has no markup of its own and stays. So does
+what copies of one article share: there, the class holds most of the text. Vectors
+are compared by sums of page digests, so the pages themselves are never shuffled
+for it.
 """
 
 from __future__ import annotations
@@ -46,6 +53,10 @@ FRAME_WORDS = frozenset(
     "consent gdpr notice notices alert popup modal overlay share sharing social follow related recommended recommendations "
     "newsletter subscribe subscription signup login search pagination pager widget toolbar copyright legal skip hidden "
     "complementary contentinfo form".split())
+#: Of these, names that a part of an article can have too, unless a word of PLACES follows or precedes.
+SECTION_WORDS = frozenset("discussion side social legal copyright related notice notices form search follow alert subscription comment".split())
+PLACES = frozenset("area bar block bottom box button buttons container foot inner item items left link links list panel post posts "
+                   "right section slot top unit wrap wrapper".split())
 #: Of these, what can be longer than the article itself.
 REPLY_WORDS = frozenset("comment comments reply replies discussion disqus respond cookie cookies consent gdpr".split())
 HOLDER_WORDS = frozenset("article body container content entry main page post site story text wrap wrapper".split())
@@ -64,10 +75,19 @@ class Block(NamedTuple):
 
 
 def _label(tag: str, attributes: str) -> str:
-    """An element's name with the words of its class, id and role, numbers left out."""
+    """An element's name with those in its class, id and role; words of one name are joined by a hyphen, numbers left out."""
     found = " ".join(filter(None, (x for groups in NAMES.findall(attributes) for x in groups))) if "=" in attributes else ""
-    words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", found).lower())
-    return ".".join([tag, *words])
+    names = (re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()) for name in found.split())
+    return ".".join([tag, *("-".join(words) for words in names if words)])
+
+
+def _names_frame(name: str, in_article: bool) -> bool:
+    """Whether a class, id or role is that of a frame. Within an article all its words must say so."""
+    words = name.split("-")
+    if not in_article:
+        return not FRAME_WORDS.isdisjoint(words)
+    marks = [w for w in words if w in FRAME_WORDS and w != "header"]
+    return bool(marks) and all(w in FRAME_WORDS or w in PLACES for w in words) and (len(words) > 1 or words[0] not in SECTION_WORDS)
 
 
 def blocks(html: str) -> list[Block]:
@@ -77,12 +97,13 @@ def blocks(html: str) -> list[Block]:
     parts: list[str] = []
     linked = in_link = 0
     heading = False
+    own: list[str] = []  # the block's own element, if it has a name
 
     def finish() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            found.append(Block(SEPARATOR.join(label for _, label in path), text, min(linked, len(text)), heading))
+            found.append(Block(SEPARATOR.join([*(label for _, label in path), *own]), text, min(linked, len(text)), heading))
         parts.clear()
         linked = 0
 
@@ -97,6 +118,8 @@ def blocks(html: str) -> list[Block]:
             finish()
             in_link = 0
             heading = tag in HEADINGS and not m["close"]
+            label = _label(tag, m["attributes"]) if tag not in CONTAINERS and not m["close"] else tag
+            own[:] = [label] if label != tag else []
         if tag == "a":
             in_link = not m["close"]
         elif tag in EMPTY:
@@ -118,12 +141,11 @@ def _frames(path: str) -> tuple[str, ...] | None:
     labels = path.split(SEPARATOR)
     found, in_article = [], False
     for depth, label in enumerate(labels, 1):
-        tag, *words = label.split(".")
+        tag, *names = label.split(".")
         if tag in FRAME_TAGS:
             return None
         # An article's own header belongs to it.
-        marks = FRAME_WORDS - {"header"} if in_article else FRAME_WORDS
-        if tag not in PAGE and (tag == "form" or tag == "header" and not in_article or not marks.isdisjoint(words)):
+        if tag not in PAGE and (tag == "form" or tag == "header" and not in_article or any(_names_frame(n, in_article) for n in names)):
             found.append(SEPARATOR.join(labels[:depth]))
         in_article |= tag in ARTICLE
     return tuple(found)
@@ -131,7 +153,7 @@ def _frames(path: str) -> tuple[str, ...] | None:
 
 def _can_wrap(container: str, held: int, outside: int) -> bool:
     """Whether a container with a frame's name holds so much of the page's text that it must hold the article."""
-    words = set(container.rsplit(SEPARATOR, 1)[-1].split(".")[1:])
+    words = set(re.split("[.-]", container.rsplit(SEPARATOR, 1)[-1])[1:])
     if words & REPLY_WORDS:
         return held > 0 == outside and bool(words & HOLDER_WORDS)
     return held > 4 * outside
@@ -180,23 +202,18 @@ def article_blocks(page: list[Block]) -> list[Block]:
     return [b for b in inside if b.path in texts or (b.path + SEPARATOR).startswith(holders)]
 
 
-def _digest(block: Block) -> int:
-    text = f"{block.path}\n{block.text}".encode("utf-8", "replace")
-    return int.from_bytes(blake2b(text, digest_size=8).digest(), "little", signed=True)
-
+def _digest(*parts: str) -> int:
+    return int.from_bytes(blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
-def occurrences(page: list[Block]) -> list[tuple[int | None, int]]:
-    """Each distinct block's digest with one of the text beside it, and None with one of the whole page.
 
-    The text beside a block is all other long blocks, or the longest if none is long.
-    """
-    sizes = {_digest(b): len(b.text) for b in page}
-    long = {d for d, size in sizes.items() if size >= LONG}
-    total = sum(long)
-    longest = sorted(sizes, key=lambda d: (-sizes[d], d))[:2]
-    signed = lambda x: (x + (1 << 63)) % (1 << 64) - (1 << 63)
-    beside = lambda d: signed(total - d * (d in long)) if long - {d} else next((x for x in longest if x != d), 0)
-    return [(None, signed(sum(sizes))), *((d, beside(d)) for d in sizes)]
+def tokens(page: list[Block]) -> dict[int, int | None]:
+    """The distinct tokens of a page: text blocks with their length, and the elements around them without one."""
+    found: dict[int, int | None] = {_digest(""): None}
+    for path in {b.path for b in page}:
+        labels = path.split(SEPARATOR)
+        found.update((_digest(SEPARATOR.join(labels[:depth])), None) for depth in range(1, len(labels) + 1))
+    found.update((_digest(b.path, b.text), len(b.text)) for b in page)
+    return found
 
 
 def main_text(html: str, template: set[int]) -> str:
@@ -208,7 +225,7 @@ def main_text(html: str, template: set[int]) -> str:
     kept: list[str] = []
     below = False
     for block in reversed(page if template else ()):
-        below = below and block.heading or _digest(block) not in template
+        below = below and block.heading or _digest(block.path, block.text) not in template
         if below:
             kept.append(block.text)
     return "\n\n".join(reversed(kept) if kept else (b.text for b in page))
@@ -218,28 +235,42 @@ def _host(url) -> F.Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
 
 
-def host_templates(pages: DataFrame, least: float = 0.1, least_pages: int = 5) -> DataFrame:
-    """Per host the digests of its template's blocks.
+def host_templates(pages: DataFrame, least: float = 0.01, least_pages: int = 3, common: float = 0.5) -> DataFrame:
+    """Per host the digests of its template's text blocks.
 
-    They recur beside at least ``least_pages`` different texts, and on a share of
-    ``least`` of the host's different pages, more than near copies of one article
-    usually take up. That also bounds what is gathered for a host.
+    A class of tokens must occur on ``least_pages`` pages and on a share ``least`` of
+    the host's, which bounds what is gathered for a host, and its text must be less
+    than two thirds of those pages. Text without markup of its own counts as template
+    if it is on a share ``common`` of the pages.
     """
+    names = ["host", "page", "token", "length", "page_length"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "html"):
-            rows = [(host, *found) for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())
-                    for found in occurrences(article_blocks(blocks(html or "")))]
-            hosts, found, beside = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(found, pa.int64()), pa.array(beside, pa.int64())],
-                                             names=["host", "block", "beside"])
-
-    counts = stored(pages.select(_host(F.col("url")).alias("host"), "html")
-                    .mapInArrow(run, "host string, block bigint, beside bigint").distinct()
-                    .groupBy("host", "block").agg(F.count(F.lit(1)).alias("texts"))
-                    .where((F.col("texts") >= least_pages) | F.col("block").isNull()), "occurrences")
-    all_pages = counts.where("block is null").select("host", F.col("texts").alias("host_pages"))
-    return (counts.where("block is not null").join(all_pages, "host").where(F.col("texts") >= least * F.col("host_pages"))
-            .groupBy("host").agg(F.collect_list("block").alias("template")))
+            rows = []
+            for host, page_id, html in zip(*(batch.column(c).to_pylist() for c in ("host", "page_id", "html"))):
+                page = article_blocks(blocks(html or ""))
+                size, key = sum(len(b.text) for b in page), _digest(str(page_id), html or "")
+                rows += [(host, key, token, length, size) for token, length in tokens(page).items()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string() if n == "host" else pa.int64())
+                                              for n, c in zip(names, zip(*rows) if rows else [()] * len(names))], names=names)
+
+    # Two sums of half a digest each: equal for equal sets of pages, and far from the largest integer.
+    half = lambda shift: F.sum(F.shiftrightunsigned("page", shift).bitwiseAND(0x7FFFFFFF))
+    found = stored(pages.select(_host(F.col("url")).alias("host"), "page_id", "html")
+                   .mapInArrow(run, "host string, page bigint, token bigint, length bigint, page_length bigint")
+                   .groupBy("host", "token").agg(half(0).alias("v1"), half(31).alias("v2"), F.count(F.lit(1)).alias("pages"),
+                                                 F.max("length").alias("length"), F.avg("page_length").alias("page_length"))
+                   .where(F.col("pages") >= least_pages), "occurrences")
+    all_pages = found.where(F.col("token") == _digest("")).select("host", F.col("pages").alias("host_pages"))
+    # All tokens of a class are on each of its pages, so no class is larger than a page.
+    classes = (found.groupBy("host", "v1", "v2", "pages")
+               .agg(F.collect_list(F.when(F.col("length").isNotNull(), F.col("token"))).alias("texts"), F.sum("length").alias("length"),
+                    F.count_if(F.col("length").isNull()).alias("elements"), F.max("page_length").alias("page_length"))
+               .join(all_pages, "host"))
+    share = F.col("pages") / F.col("host_pages")
+    return (classes.where((share >= least) & ((F.col("elements") > 0) | (share >= common)) & (3 * F.col("length") < 2 * F.col("page_length")))
+            .select("host", F.explode("texts").alias("text")).groupBy("host").agg(F.collect_list("text").alias("template")))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
