@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,6 +58,15 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2 <
             yield batch.slice(start)
 
 
+def rows_of(vectors: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
+    """A column of vectors as the rows of a matrix at least ``width`` wide; shorter vectors end in zeros."""
+    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    sizes = pc.list_value_length(vectors).to_numpy(zero_copy_only=False).astype(np.int64)
+    found = np.zeros((len(sizes), max(width, int(sizes.max(initial=0)))))
+    found[np.arange(found.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
+    return found
+
+
 class Remembered(dict):
     """Answers of ``make``, each worked out once."""
 

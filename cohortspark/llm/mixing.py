@@ -80,11 +80,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     end = F.col("range_start") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     left = F.col("target") - epochs * F.col("source_size")
+    # Where whole epochs reach the target, nothing more is taken, not even empty documents.
+    more = (left > 0) & (F.col("end") - F.col("size") / 2 <= left)
     return (rows.join(stored(starts, "mix-ranges"), F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r")))
             .withColumn("end", end)
             .select("doc_id", "source", "size", "source_size", "target",
-                    (epochs + F.when(F.col("end") - F.col("size") / 2 <= left, 1).otherwise(0))
-                    .cast("int").alias("copies"), *carried))
+                    (epochs + F.when(more, 1).otherwise(0)).cast("int").alias("copies"), *carried))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.llm.common import stored
+from cohortspark.llm.common import rows_of, stored
 
 #: Anchors in a tree, anchors in a part, and least and most candidates in a part.
 TREE, ANCHORS, LEAST_ROWS, MOST_ROWS = 128, 8192, 4096, 32768
@@ -29,16 +29,6 @@ TREE, ANCHORS, LEAST_ROWS, MOST_ROWS = 128, 8192, 4096, 32768
 PARTS = 64
 
 
-def whole_numbers(vectors: pa.Array | pa.ChunkedArray, scale: int) -> np.ndarray:
-    """Vectors as rows of ``floor(scale * x)``; shorter ones end in zeros."""
-    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    sizes = pc.list_value_length(vectors).to_numpy(zero_copy_only=False).astype(np.int64)
-    values = np.floor(scale * vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64))
-    found = np.zeros((len(sizes), max(sizes, default=0)))
-    found[np.arange(found.shape[1]) < sizes[:, None]] = values
-    return found
-
-
 def near_parts(anchors: np.ndarray, size: int = TREE) -> Iterator[np.ndarray]:
     """Row numbers of the anchors in parts of at most ``size``, halved along the widest column again and again."""
     left = [np.arange(len(anchors))]
@@ -194,9 +184,9 @@ def hard_negatives(vectors: DataFrame, every: int = 50, positives: int = 5, nega
     schema = "key bigint, key2 bigint, positive_score bigint, ids array<bigint>, score bigint"
 
     def vectors_of(some: pa.Table, others: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        both = [whole_numbers(t.column("embedding"), scale) for t in (some, others)]
-        width = max(x.shape[1] for x in both)
-        return tuple(np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in both)
+        own = rows_of(some.column("embedding"))
+        candidates = rows_of(others.column("embedding"), own.shape[1])
+        return tuple(np.floor(scale * x) for x in (rows_of(some.column("embedding"), candidates.shape[1]), candidates))
 
     def found(some: pa.Table, others: pa.Table, at: np.ndarray, positive: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> pa.Table:
         key, key2 = _columns(some, "key", "key2")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.llm.common import stored
+from cohortspark.llm.common import rows_of, stored
 
 COLUMNS = 16
 #: How sure a test is before it abandons a candidate: this many deviations, as a share of the distance.
@@ -28,11 +28,6 @@ CAUTION = 2.1
 LIST_ROWS, LIST_SLICE, QUERY_SLICE = 1000, 2000, 500
 
 
-def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
-
-
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -88,13 +83,16 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5, probed: flo
     fitted on at most ``sample_rows`` vectors, and every vector is in a list.
 
     Vectors that are null or zero or hold nulls or non-finite numbers take no
-    part. With fewer than ``k`` candidates all are returned. Rows that repeat a
-    vec_id count once; an empty table gives no rows; other columns are ignored.
+    part. Of vectors of unequal length the shorter counts as ending in zeros. With
+    fewer than ``k`` candidates all are returned. Equal rows count once; rows that
+    share a vec_id but differ count each. An empty table gives no rows; other columns
+    are ignored.
     """
     e = F.col("embedding")
     sound = F.forall(e, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(e, lambda x: x != 0)
     key = [F.xxhash64("embedding").alias("key"), F.xxhash64(F.lit(1), "embedding").alias("key2")]
     rows = vectors.where(e.isNotNull() & sound).select(F.col("vec_id").cast("long"), *key, "embedding")
+    vector = ["first", "key"]  # tell a vector by its smallest vec_id, and by its digest where that repeats
     # A query needs no more than the k + 1 first ids of equal vectors.
     place = F.row_number().over(Window.partitionBy("key", "key2").orderBy("vec_id"))
     distinct = stored(rows.dropDuplicates(["vec_id", "key", "key2"]).withColumn("place", place).where(F.col("place") <= k + 1)
@@ -102,34 +100,36 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5, probed: flo
                                                   F.min_by("embedding", "vec_id").alias("embedding"))
                       .withColumn("first", F.col("ids")[0]), "distinct-vectors")
     asked = (rows.where(F.col("vec_id") % every == 0).select("vec_id", "key", "key2").distinct()
-             .join(distinct.select("key", "key2", "first"), ["key", "key2"]).select(F.col("vec_id").alias("query_id"), "first"))
+             .join(distinct.select("key", "key2", "first"), ["key", "key2"]).select(F.col("vec_id").alias("query_id"), *vector))
     asked = stored(asked, "queries")
 
     sample = distinct.select("embedding").orderBy(F.xxhash64("first"), "first").limit(sample_rows).toArrow()
     if not sample.num_rows:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    width = distinct.agg(F.max(F.size("embedding"))).first()[0]
+    matrix = lambda column: rows_of(column, width)
     count = max(1, min(distinct.count() // LIST_ROWS, sample.num_rows // 20))
-    middle = centres(_matrix(sample.column("embedding")), count)
+    middle = centres(matrix(sample.column("embedding")), count)
     wide = max(1, int(np.ceil(count * probed)))
 
     def near(how_many: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
-                    lists = np.argsort(-(_unit(_matrix(batch.column("embedding"))) @ middle.T), axis=1, kind="stable")[:, :how_many]
+                    lists = np.argsort(-(_unit(matrix(batch.column("embedding"))) @ middle.T), axis=1, kind="stable")[:, :how_many]
                     ends = np.arange(len(lists) + 1, dtype=np.int32) * how_many
                     yield pa.RecordBatch.from_arrays(
                         [*batch.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(lists.ravel().astype(np.int32)))],
                         names=[*batch.schema.names, "lists"])
         return run
 
-    chosen = distinct.select("first", "embedding")
+    chosen = distinct.select(*vector, "embedding")
     element = dict(chosen.dtypes)["embedding"]
-    schema = f"first bigint, embedding {element}, lists array<int>"
+    schema = f"first bigint, key bigint, embedding {element}, lists array<int>"
     listed = stored(chosen.mapInArrow(near(1), schema).withColumn("list", F.col("lists")[0]).drop("lists"), "vector-lists")
     slices = listed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / LIST_SLICE).cast("int").alias("slices"))
     query_slices = max(1, -(-asked.count() // QUERY_SLICE))
-    left = (chosen.join(asked.select("first").distinct(), "first").select("first", "embedding").mapInArrow(near(wide), schema)
+    left = (chosen.join(asked.select(*vector).distinct(), vector).select(*vector, "embedding").mapInArrow(near(wide), schema)
             .withColumn("list", F.explode("lists")).drop("lists").join(slices, "list")
             .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
             .withColumn("part", F.pmod(F.xxhash64("first"), F.lit(query_slices)).cast("int")))
@@ -137,20 +137,20 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5, probed: flo
              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(query_slices - 1)))))
 
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        none = pa.table({"first": pa.array([], pa.int64()), "found": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         if not queries.num_rows or not candidates.num_rows:
-            return none
-        of, at, cosine = search_list(_matrix(queries.column("embedding")), _matrix(candidates.column("embedding")), k + 1)
-        return pa.table({"first": queries.column("first").to_numpy()[of], "found": candidates.column("first").to_numpy()[at],
-                         "score": cosine})
+            return pa.table({c: pa.array([], pa.float64() if c == "score" else pa.int64()) for c in [*vector, "found", "found_key", "score"]})
+        of, at, cosine = search_list(matrix(queries.column("embedding")), matrix(candidates.column("embedding")), k + 1)
+        ids = lambda table, rows: [table.column(c).to_numpy()[rows] for c in vector]
+        return pa.table([*ids(queries, of), *ids(candidates, at), cosine], names=[*vector, "found", "found_key", "score"])
 
     keys = ["list", "slice", "part"]
-    found = (left.select(*keys, "first", "embedding").groupBy(*keys).cogroup(right.select(*keys, "first", "embedding").groupBy(*keys))
-             .applyInArrow(search, "first bigint, found bigint, score double"))
-    best = Window.partitionBy("first").orderBy(F.desc("score"), "found")
+    found = (left.select(*keys, *vector, "embedding").groupBy(*keys).cogroup(right.select(*keys, *vector, "embedding").groupBy(*keys))
+             .applyInArrow(search, "first bigint, key bigint, found bigint, found_key bigint, score double"))
+    best = Window.partitionBy(*vector).orderBy(F.desc("score"), "found")
     top = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1).drop("place")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (asked.join(top, "first").join(distinct.select(F.col("first").alias("found"), "ids"), "found")
+    return (asked.join(top, vector)
+            .join(distinct.select(F.col("first").alias("found"), F.col("key").alias("found_key"), "ids"), ["found", "found_key"])
             .select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id != query_id")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

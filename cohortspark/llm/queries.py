@@ -46,13 +46,8 @@ def toxicity_scores(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def surrogate_documents(spark: SparkSession, directory: str) -> DataFrame:
-    """All documents with personal data and secrets replaced.
-
-    The key is the session's ``cohortspark.surrogate.key``; keep it secret, and
-    the same for as long as surrogates must agree between runs.
-    """
-    return surrogates.replace_personal_data(read(spark, directory, "documents"),
-                                            spark.conf.get("cohortspark.surrogate.key", "unset"))
+    """All documents with personal data and secrets replaced."""
+    return surrogates.replace_personal_data(read(spark, directory, "documents"), surrogates.surrogate_key(spark))
 
 
 def similar_documents(spark: SparkSession, directory: str) -> DataFrame:

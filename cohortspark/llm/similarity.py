@@ -208,15 +208,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Words are lower-cased from A to Z only. A text with fewer than five words has
     one shingle, all its words; null texts and texts without words have none and
     link with nothing. Documents with equal sets are linked and compared as one.
-    Rows that repeat a doc_id come back as often, and are one document to links;
-    an empty table gives no rows; other columns are ignored.
+    Rows that repeat a doc_id come back as often, and are one document to links.
+    Rows without a doc_id link with nothing; an empty table gives no rows; other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     signed = stored(_sets(texts, "n_shingles bigint, digest bigint, digest2 bigint, sketch binary", _described), "sets")
     sets = ["digest", "digest2", "n_shingles"]
     first = stored(signed.where("n_shingles > 0").groupBy(*sets).agg(F.min("doc_id").alias("first")), "distinct-sets")
-    copies = stored(signed.where("n_shingles > 0").select("doc_id", *sets).join(first, sets)
-                    .where("doc_id != first").select("doc_id", "first").distinct(), "copies")
+    firsts = stored(signed.where("n_shingles > 0").select("doc_id", *sets).join(first, sets).select("doc_id", "first"), "copies")
+    copies = firsts.where("doc_id != first").distinct()
+    # A doc_id with several texts is compared as long as one of them is no copy.
+    settled = firsts.groupBy("doc_id").agg(F.min(F.col("doc_id") != F.col("first")).alias("settled")).where("settled")
 
     # Signatures are many and used once, so they are made on the way to the shuffle instead of being stored.
     same = Window.partitionBy("signature")
@@ -224,7 +226,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                     .select("doc_id", F.explode("signatures").alias("signature"))
                     .select("doc_id", F.min("doc_id").over(same).alias("head"), F.max("doc_id").over(same).alias("_last"))
                     .where("head != _last").select("doc_id", "head").distinct(), "signature-groups")
-    members = (shared.join(copies, "doc_id", "left_anti")
+    members = (shared.join(settled, "doc_id", "left_anti")
                .join(signed.select("doc_id", "n_shingles", "sketch"), "doc_id"))
     near = stored(connected(_links(members, "head", _maybe_similar)), "near-groups")
 

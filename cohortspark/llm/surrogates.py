@@ -9,15 +9,23 @@ separators stay in place, and a name keeps the gender of its title.
 Surrogates are checked against each other and against the corpus's own
 entities. Those that collide are drawn again, so different entities stay
 different.
+
+A person is found by a title. The same person's name is then also replaced where
+the text repeats it without one, whole or in part.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import logging
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortspark.llm.common import DOCUMENT_COLUMNS, stored
 
+LOG = logging.getLogger(__name__)
+
 MALE_TITLES = "Mr|Herr|Monsieur|Sr|Señor|Господин"
 FEMALE_TITLES = "Mrs|Ms|Frau|Madame|Sra|Señora|Госпожа"
 #: What secrets are called, in any case.
@@ -124,7 +132,9 @@ def _surrogate(kind: Column, canonical: Column, key: str, attempt: int) -> Colum
     # Relatives share a surname, as long as there are enough of its length.
     family = (_reshaped(surname, digest(surname)) if attempt < SHARED else
               _reshaped(F.concat(surname, F.substr(surname, F.lit(2), F.lit(attempt - SHARED))), own))
-    return (F.when(kind == "email", F.concat(_reshaped(F.substring_index(canonical, "@", 1), own), F.lit("@"),
+    # Short addresses get longer when they run out.
+    local = F.concat(F.substring_index(canonical, "@", 1), F.lit("banedokuli"[:max(0, attempt - SHARED + 1)]))
+    return (F.when(kind == "email", F.concat(_reshaped(local, own), F.lit("@"),
                                              _reshaped(F.substring_index(F.substring_index(canonical, "@", -1), ".", 1),
                                                        digest(F.substring_index(canonical, "@", -1))), F.lit(".example")))
             # 240 and above are reserved, so the address is nobody's.
@@ -185,27 +195,62 @@ def _written(mention: Column, kind: Column, surrogate: Column) -> Column:
             .when(kind == "name", F.concat(F.regexp_extract(mention, r"^\S+ ", 0), surrogate)).otherwise(surrogate))
 
 
+def _untitled(names: DataFrame) -> DataFrame:
+    """Names as a text repeats them without a title: whole, and each word of three letters or more.
+
+    ``names`` has the row key, the titled mention and what is written instead.
+    """
+    old, new = (F.split(F.regexp_replace(c, r"^\S+ ", ""), " ") for c in ("mention", "written"))
+    whole = F.struct(F.array_join(old, " ").alias("mention"), F.array_join(new, " ").alias("written"))
+    words = F.filter(F.arrays_zip(old.alias("mention"), new.alias("written")), lambda w: F.length(w["mention"]) > 2)
+    return names.select(*ROW, F.inline(F.array_append(words, whole)))
+
+
+#: Rows are told apart by doc_id and text, so that rows without an id do not share what is replaced in them.
+ROW = ["_doc", "_text", "_text2"]
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The documents, with their own columns, in which every entity is replaced by its surrogate.
 
     Texts without entities come back unchanged and are not shuffled; n_chars
     follows the new text. Null texts stay null, empty ones empty. Rows that share
-    a doc_id are each replaced in full; an empty table gives no rows; columns
-    other than those of documents are dropped.
+    a doc_id, or have none, are each replaced by what their own text holds; an
+    empty table gives no rows; columns other than those of documents are dropped.
     """
     text = F.col("text")
     found = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
     searched = docs.select(*DOCUMENT_COLUMNS)
-    mentions = stored(searched.select("doc_id", F.explode(F.array_distinct(found)).alias("mention")), "mentions")
+    row = [F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"), F.xxhash64(F.lit(1), "text").alias("_text2")]
+    mentions = stored(searched.select(*row, F.explode(F.array_distinct(found)).alias("mention")), "mentions")
     entities = stored(_entities(mentions), "entities")
     written = (entities.join(assign_surrogates(entities, key), ["kind", "canonical"])
-               .select("mention", _written(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("written")))
-    by_document = (mentions.distinct().join(written, "mention").groupBy(F.col("doc_id").alias("_doc"))
-                   .agg(F.map_from_entries(F.collect_list(F.struct("mention", "written"))).alias("_new")))
+               .select("mention", "kind", _written(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("written")))
+    titled = mentions.distinct().join(written, "mention")
+    untitled = _untitled(titled.where("kind = 'name'")).withColumn("kind", F.lit("untitled"))
+    # Relatives can have different surrogates for one surname; a text then takes the first for all mentions without title.
+    every = titled.unionByName(untitled).groupBy(*ROW, "mention").agg(F.min("kind").alias("kind"), F.min("written").alias("written"))
+    repeated = F.array_sort(F.collect_list(F.when(F.col("kind") == "untitled", F.struct(-F.length("mention"), "mention"))))["mention"]
+    by_row = every.groupBy(*ROW).agg(F.map_from_entries(F.collect_list(F.struct("mention", "written"))).alias("_new"),
+                                     F.array_join(repeated, "|").alias("_names")).select(*[F.col(c).alias(f"{c}_of") for c in ROW], "_new", "_names")
 
     touched = F.coalesce(F.size(found) > 0, F.lit(False))
-    new = F.zip_with(F.split(text, ANY, -1), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)),
+    pattern = F.when(F.col("_names") == "", ANY).otherwise(
+        F.concat(F.lit(ANY + r"|(?<![\p{L}\d_])(?:"), F.col("_names"), F.lit(r")(?![\p{L}\d_])")))
+    new = F.zip_with(F.split(text, F.col("_pattern"), -1), F.regexp_extract_all(text, F.col("_pattern"), F.lit(0)),
                      lambda kept, old: F.concat(kept, F.coalesce(F.col("_new")[old], old, F.lit(""))))
-    replaced = (searched.where(touched).join(by_document, F.col("doc_id").eqNullSafe(F.col("_doc")))
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_of")) for c in ROW]
+    replaced = (searched.where(touched).select(*DOCUMENT_COLUMNS, *row).join(by_row, same).withColumn("_pattern", pattern)
                 .withColumn("text", _joined(new)).withColumn("n_chars", F.length("text").cast("long")))
     return searched.where(~touched).unionByName(replaced.select(*DOCUMENT_COLUMNS))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's ``cohortspark.surrogate.key``, or a random key for this run if none is set.
+
+    Surrogates agree between runs only if the key is set; keep it secret.
+    """
+    key = spark.conf.get("cohortspark.surrogate.key", None)
+    if not key:
+        LOG.warning("cohortspark.surrogate.key is not set: surrogates get a random key and will differ in the next run")
+    return key or secrets.token_hex(32)
