@@ -25,7 +25,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data and secrets replaced by surrogates."""
-    return surrogates.replace_personal_data(docs, spark.conf.get("cohortspark.surrogate.key", "unset"))
+    return surrogates.replace_personal_data(docs, surrogates.surrogate_key(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
