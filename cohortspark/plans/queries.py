@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from cohortspark.operators import audit as A
 from cohortspark.operators import contracts as V
 from cohortspark.operators import cohort as C
+from cohortspark.operators import contrasts as CT
 from cohortspark.operators import effects as E
 from cohortspark.operators import exposure as X
 from cohortspark.operators import faults as FT
+from cohortspark.operators import hazard as HZ
 from cohortspark.operators import metrics as M
 from cohortspark.operators import models as ML
 from cohortspark.operators import panel as P
@@ -268,11 +270,21 @@ def outcome_by_exposure(spark: SparkSession, directory: str) -> DataFrame:
     return C.outcome_by_exposure(wide, C.outcome_flag(first, t.outcomes))
 
 
+def _times_to_event(t: SourceTables) -> DataFrame:
+    follow_up = t.spark.read.parquet(IO.table_path(t.directory, "child_follow_up"))
+    return SV.times_to_event(_first_children(t), _wide(t), t.outcomes, follow_up)
+
+
 def outcome_survival(spark: SparkSession, directory: str) -> DataFrame:
     """Share of children free of a self-harm related presentation by age, per maternal pregnancy exposure."""
+    return SV.survival_curve(_times_to_event(_tables(spark, directory)))
+
+
+def outcome_hazard_ratio(spark: SparkSession, directory: str) -> DataFrame:
+    """Hazard ratio of a self-harm related presentation by maternal pregnancy exposure, in all children and between siblings."""
     t = _tables(spark, directory)
-    follow_up = spark.read.parquet(IO.table_path(directory, "child_follow_up"))
-    return SV.survival_curve(SV.times_to_event(_first_children(t), _wide(t), t.outcomes, follow_up))
+    families = _first_children(t).select("child_id", "family_id")
+    return HZ.hazard_ratios(_times_to_event(t).join(families, "child_id"))
 
 
 def outcome_flag(spark: SparkSession, directory: str) -> DataFrame:
@@ -331,6 +343,24 @@ def design_comparison(spark: SparkSession, directory: str) -> DataFrame:
     return _design_comparison(_tables(spark, directory))
 
 
+def design_difference(spark: SparkSession, directory: str) -> DataFrame:
+    """Whether the designs disagree by more than chance: differences between their estimates, with clustered errors."""
+    cohort = _effects_cohort(_tables(spark, directory))
+    return CT.design_difference(cohort, materialize(E.within_family_demean(C.sibling_cohort(cohort))))
+
+
+def baseline_balance(spark: SparkSession, directory: str) -> DataFrame:
+    """Baseline characteristics of exposed and unexposed children, in the whole cohort and the sibling sample."""
+    return CT.baseline_balance(_cohort(_tables(spark, directory)))
+
+
+def trajectory_divergence(spark: SparkSession, directory: str) -> DataFrame:
+    """Whether the score gap between exposed and unexposed children widens from age 8 to 14, per domain."""
+    t = _tables(spark, directory)
+    children = _wide(t).select("child_id", E.CLUSTER, E.EXPOSURE)
+    return CT.trajectory_divergence(materialize(children.join(P.score_pivot(t.assessments), "child_id")))
+
+
 def confidence_interval(spark: SparkSession, directory: str) -> DataFrame:
     return E.confidence_interval(_design_comparison(_tables(spark, directory)), level=0.90)
 
