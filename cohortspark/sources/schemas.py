@@ -79,6 +79,10 @@ TABLE_COLUMNS: dict[str, list[tuple[str, T.DataType, str]]] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(TABLE_COLUMNS)
 
+# Text columns that hold a date.
+DATE_COLUMNS = {"family_created_at", "parent_record_created_at", "birth_date", "conception_date", "event_date",
+                "assessment_date"}
+
 AUTHORED_FILES_COLUMNS: list[tuple[str, T.DataType, str]] = [
     ("file_id", L, "File key"),
     ("file_path", S, "Relative path of the file"),
