@@ -22,10 +22,13 @@ from cohortspark.operators import audit as A
 from cohortspark.operators import cohort as C
 from cohortspark.operators import effects as E
 from cohortspark.operators import exposure as X
+from cohortspark.operators import models as ML
 from cohortspark.operators import panel as P
 from cohortspark.operators import privacy as PV
 from cohortspark.operators import provenance as PR
-from cohortspark.operators.dedupe import first_copy
+from cohortspark.operators.dedupe import STAMP, first_copy
+from cohortspark.plans.prediction import evaluate_models
+from cohortspark.sources.schemas import SOURCE_TABLES
 from cohortspark.sources.storage import materialize, new_run_id, publish, shared_dir, write_text
 from cohortspark.sources.tables import CSV_OPTIONS, read_source_tables, sorted_for_write
 
@@ -90,6 +93,40 @@ def linkage_audit_job(spark: SparkSession, directory: str, out_dir: str | None =
     return summary
 
 
+ISSUE_KEY = ["rule_id", "record_id", "field_name"]
+
+
+def issue_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Issues found by only one of two audits: ``new`` in the later one, ``resolved`` since the earlier one.
+
+    An issue is a rule, record and field; repeats count once, and another observed value is no other issue.
+    """
+    both = (earlier.select(*ISSUE_KEY, "severity", F.lit(False).alias("_late"))
+            .unionByName(later.select(*ISSUE_KEY, "severity", F.lit(True).alias("_late"))))
+    found = both.groupBy(*ISSUE_KEY).agg(F.first("severity").alias("severity"), F.bool_and("_late").alias("_new"),
+                                         F.bool_or("_late").alias("_now"))
+    return found.where(F.col("_new") == F.col("_now")).select(
+        *ISSUE_KEY, "severity", F.when(F.col("_new"), "new").otherwise("resolved").alias("change"))
+
+
+def linkage_issue_changes_job(spark: SparkSession, directory: str, out_dir: str | None = None,
+                              cut_off: datetime = datetime(2005, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """What the records stored since ``cut_off`` did to the linkage audit: the issues they brought and resolved.
+
+    The source-table rules run over the rows stored before and over all rows. The
+    issues of both audits and the changes are written; the changes are returned.
+    """
+    t = read_source_tables(spark, directory)
+    root, run = _out(spark, out_dir, "linkage_issue_changes"), new_run_id()
+    before = {name: t[name].where(F.col(STAMP) < F.lit(cut_off)) for name in SOURCE_TABLES}
+    earlier, later = [materialize(A.linkage_audit(tables, None, ordered=False)) for tables in (before, t)]
+    changes = materialize(issue_changes(earlier, later))
+    _csv(earlier, root, "earlier_issues", run, ISSUE_ORDER)
+    _csv(later, root, "later_issues", run, ISSUE_ORDER)
+    _csv(changes, root, "issue_changes", run, ISSUE_KEY)
+    return changes
+
+
 # The study comparison's fixed configuration; its hash goes into the run metadata.
 CAUSAL_CONFIG = {"outcome": E.OUTCOME, "exposure": E.EXPOSURE, "cluster": E.CLUSTER, "true_effect": -0.20,
                  "adjusted_numeric": E.ADJUSTED_NUMERIC, "adjusted_categorical": E.ADJUSTED_CATEGORICAL,
@@ -121,6 +158,53 @@ def causal_comparison_job(spark: SparkSession, directory: str, out_dir: str | No
     return comparison
 
 
+def _figures(df: DataFrame, section: str, item, measures: dict[str, str]) -> DataFrame:
+    """Columns of an aggregate table as rows of the report; ``measures`` names the figure each column gives."""
+    values = F.array(*[F.struct(F.lit(name).alias("measure"), F.col(c).cast("double").alias("value"))
+                       for name, c in measures.items()])
+    return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"), F.inline(values))
+
+
+def full_report_job(spark: SparkSession, directory: str, out_dir: str | None = None, true_effect: float = -0.20,
+                    created_at: datetime | None = None) -> DataFrame:
+    """One run over everything: audit, cohort, designs and risk models, gathered into one table of figures.
+
+    The table, the held-out metrics and calibration bins of both classifiers, and
+    the run's metadata are written; none holds a row about a single child. Nothing
+    is written if a design can't be fitted.
+    """
+    t = read_source_tables(spark, directory)
+    root, run = _out(spark, out_dir, "full_report"), new_run_id()
+    inputs = C.derive_inputs(t)
+    inputs.audit = materialize(inputs.audit)
+    cohort = materialize(C.analysis_cohort(t, inputs))
+    designs = E.design_comparison(E.effect_naive(cohort), E.effect_adjusted(cohort),
+                                  E.effect_sibling(E.within_family_demean(C.sibling_cohort(cohort))), true_effect)
+    dataset = cohort.agg(F.count_distinct("family_id").alias("families"), F.count(F.lit(1)).alias("children"),
+                         F.avg("adverse_educational_trajectory").alias("adverse_trajectory_prevalence"))
+    same = lambda *names: {n: n for n in names}
+    parts = [
+        _figures(dataset, "dataset", F.lit("cohort"), same(*dataset.columns)),
+        _figures(C.cohort_flow(cohort), "cohort_flow", F.col("step"), same("remaining_n", "excluded_n", "percentage_retained")),
+        _figures(A.linkage_summary(inputs.audit), "linkage_summary", F.col("rule_id"), same("issue_count", "blocking_count")),
+        _figures(designs, "design_comparison", F.col("model"),
+                 same("estimate", "standard_error", "ci_low", "ci_high", "n_children", "n_families", "absolute_error",
+                      "relative_sample_size")),
+    ]
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
+    report = materialize(report)
+    held_out = evaluate_models(ML.modelling_frame(cohort.select(*ML.FRAME_COLUMNS)), with_importance=False)
+    _csv(report, root, "report", run, ["section", "item", "measure"])
+    _csv(held_out.metrics, root, "model_metrics", run, ["model"])
+    _csv(held_out.bins, root, "calibration_bins", run, ["model", "bin"])
+    created = created_at or datetime.now(timezone.utc).replace(tzinfo=None)
+    manifest = PR.run_manifest(cohort, t.authored_files, {**CAUSAL_CONFIG, "true_effect": true_effect}, created).first()
+    write_text(spark, os.path.join(root, "run_metadata", f"v={run}.json"), PR.manifest_json(manifest))
+    return report
+
+
 class ReleaseBlocked(RuntimeError):
     """The privacy scan found something; the release must not proceed."""
 

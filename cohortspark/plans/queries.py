@@ -478,7 +478,7 @@ def prediction_evaluation(spark: SparkSession, directory: str) -> DataFrame:
 
 def heldout_evaluation_tables(spark: SparkSession, directory: str) -> DataFrame:
     """Calibration, threshold and subgroup figures of both tuned models on held-out families."""
-    return PJ.evaluation_tables(PJ.evaluate_models(_frame(_tables(spark, directory))))
+    return PJ.evaluation_tables(PJ.evaluate_models(_frame(_tables(spark, directory)), with_importance=False))
 
 
 def permutation_importance(spark: SparkSession, directory: str) -> DataFrame:
@@ -656,3 +656,13 @@ def causal_comparison_job(spark: SparkSession, directory: str) -> DataFrame:
 
 def prediction_job(spark: SparkSession, directory: str) -> DataFrame:
     return PJ.prediction_job(spark, directory)
+
+
+def linkage_issue_changes_job(spark: SparkSession, directory: str) -> DataFrame:
+    """Linkage issues that the records stored since 2005 brought, and those they resolved."""
+    return J.linkage_issue_changes_job(spark, directory)
+
+
+def full_report_job(spark: SparkSession, directory: str) -> DataFrame:
+    """Aggregate figures of the audit, the cohort and the designs; the risk models' results are written beside them."""
+    return J.full_report_job(spark, directory)
