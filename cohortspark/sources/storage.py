@@ -40,8 +40,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_id() -> str:
-    """Sortable, unique run id: UTC time then a random suffix."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    """Sortable, unique run id: UTC time to the nanosecond, as two runs may share a second, then a random suffix."""
+    seconds, rest = divmod(time.time_ns(), 1_000_000_000)
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}{rest:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def _fs(spark: SparkSession, path: str):

@@ -14,6 +14,7 @@ from cohortspark.operators.dedupe import first_copy
 from cohortspark.operators.panel import attrition_by_exposure
 from cohortspark.operators.privacy import table_privacy_scan
 from cohortspark.sources.schemas import SOURCE_TABLES
+from cohortspark.sources.storage import new_run_id
 from cohortspark.sources.tables import read_source_tables, read_written_table, write_sorted, write_source_tables
 
 
@@ -28,6 +29,11 @@ def test_source_tables_read_back_unchanged(spark, small_dir, tmp_path):
         assert _same_rows(tables[name], read_written_table(spark, str(tmp_path), name)), name
 
 
+def test_later_runs_sort_last():
+    ids = [new_run_id() for _ in range(200)]
+    assert [i.split("-")[0] for i in ids] == sorted(i.split("-")[0] for i in ids) and len({i.split("-")[0] for i in ids}) > 100
+
+
 @pytest.mark.parametrize("fmt", ["csv", "parquet"])
 def test_sorted_write_keeps_text_and_order(spark, tmp_path, fmt):
     # Text made up to be hard on delimited files.
