@@ -75,3 +75,11 @@ def test_hot_parent_threshold_must_be_positive(spark):
     children, events = frames(spark)
     with pytest.raises(ValueError):
         X.exposure_long(children, events, hot_parent_windows=0)
+
+
+def test_windows_are_not_grouped_after_the_join(spark):
+    """Each window is a group of its own, so grouping them would hold them all in memory."""
+    children = spark.createDataFrame([], ", ".join(f"{c} string" for c in X.CHILD_COLUMNS))
+    long = X.exposure_long(children, spark.createDataFrame([], "parent_id string, event_date string"))
+    plan = long._jdf.queryExecution().analyzed().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "window_start" in line]
