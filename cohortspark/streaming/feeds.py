@@ -26,17 +26,24 @@ from cohortspark.operators import exposure as X
 from cohortspark.operators.dedupe import latest_copy
 from cohortspark.sources.keyed import KeyedTable
 from cohortspark.sources.schemas import ASSESSMENT_AGES, ASSESSMENT_DOMAINS, ASSESSMENT_STATUSES, raw_schema
-from cohortspark.sources.storage import committed_versions, publish
+from cohortspark.sources.storage import committed_versions, materialize, publish
 
 BATCH = "_batch"
+BACKLOG_BATCHES = 4
 
 
-def stream_source(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_source(spark: SparkSession, path: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of a source table under its declared schema.
 
     ``path`` is a folder that files arrive in, or one Parquet file (read as a
-    one-file stream through a glob naming just that file).
+    one-file stream through a glob naming just that file). Unless
+    ``files_per_trigger`` is given, a backlog is dealt over at most
+    ``BACKLOG_BATCHES`` batches: each batch may read or rewrite everything stored
+    so far, so a batch for every file would cost the square of the backlog.
     """
+    if files_per_trigger is None:
+        waiting = len(spark.read.schema(raw_schema(table)).parquet(path).inputFiles())
+        files_per_trigger = max(1, -(-waiting // BACKLOG_BATCHES))
     reader = spark.readStream.schema(raw_schema(table)).option("maxFilesPerTrigger", files_per_trigger)
     if path.endswith(".parquet") and not _is_dir(spark, path):
         path = path[:-1] + "[" + path[-1] + "]"
@@ -126,7 +133,7 @@ def exposure_monitor(spark: SparkSession, children_first: DataFrame, events_sour
     joins them back to every child window (windows without events count zero) and
     summarises them as the batch prevalence query does.
     """
-    windows = X.child_windows(children_first, spec)
+    windows = materialize(X.child_windows(children_first, spec))  # every batch reads them again
     events = stream_source(spark, events_source, "parental_mh_events")
     ev = (events.select("parent_id", valid_date("event_date").alias("event_day"))
           .filter(F.col("event_day").isNotNull()))

@@ -101,3 +101,13 @@ def test_refreshed_exposures_equal_a_full_build(spark, tmp_path):
                            for k in before.keys() | now.keys() if before.get(k) != now.get(k)}
         seen, before = until, now
     assert store.deliver(kids, stays, 3).count() == 0 and _set(store.exposures.read()) == _set(full)
+
+
+def test_a_long_backlog_takes_few_batches(spark, tmp_path):
+    schema = raw_schema("parental_mh_events")
+    row = lambda n: [f"e{n % 9}" if f.name == "event_id" else "x" if f.dataType.typeName() == "string" else None for f in schema.fields]
+    source = str(tmp_path / "in")
+    spark.createDataFrame([row(n) for n in range(24)], schema).repartition(12).write.parquet(source)
+    current = feeds.upsert_stream(spark, source, "parental_mh_events", "event_id", str(tmp_path / "work"))
+    assert current.count() == 9
+    assert len(os.listdir(tmp_path / "work" / "current" / "states")) <= 2 * feeds.BACKLOG_BATCHES  # each with its checksum file
