@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from cohortspark.operators import audit as A
+from cohortspark.operators import faults as FT
 from cohortspark.plans import queries as Q
 from cohortspark.sources.schemas import raw_schema
 
@@ -74,3 +77,18 @@ def test_outcomes(spark):
 def test_every_planted_fault_is_found(spark, small_dir):
     found = {r.expected_rule_id: (r.planted, r.found) for r in Q.fault_detection(spark, small_dir).collect()}
     assert len(found) == 21 and set(found.values()) == {(3, 3)}
+
+
+def test_faults_are_planned_from_few_rows(spark):
+    ids = spark.range(20_000).select(F.concat(F.lit("r"), F.col("id")).alias("id"), (F.col("id") % 400 == 0).alias("rare"))
+    rules, seen = {"COMMON": F.lit(True), "RARE": F.col("rare")}, []
+
+    def rows(some):
+        seen.append(some.count())
+        return some
+
+    found = FT.Candidates(ids, "id", 1, {"COMMON": F.lit(True)}, rows=rows)
+    assert len(seen) == 1 and seen[0] < 1000
+    everything = FT.Candidates(ids, "id", 1, {"COMMON": F.lit(True)}, size=1)
+    assert found.rows["COMMON"] == everything.rows["COMMON"] and len(found.rows["COMMON"]) == FT.TARGETS
+    assert FT.Candidates(ids, "id", 1, rules).rows == FT.Candidates(ids, "id", 1, rules, size=1).rows
