@@ -388,10 +388,14 @@ def audit_outcomes(outcomes: DataFrame, children: DataFrame, spec: AuditSpec = D
 
 
 def audit_exposure_rows(long: DataFrame) -> DataFrame:
-    """EXP001 (missing or reversed bounds) and EXP002 (repeated child, parent and window)."""
+    """EXP001 (missing or reversed bounds) and EXP002 (repeated child, parent and window).
+
+    Repeats are counted in a window over the key. Hardly any key repeats, so a grouped
+    count would first hold every exposure row of a task in memory, and the rows would
+    be derived a second time to meet their counts. A key has at most one row a parent role.
+    """
     keys = ["child_id", "parent_id", "window"]
-    dup = _repeat_counts(long, keys, "_dup_n").filter(F.col("_dup_n") > 1)
-    j = join_keys(long, dup, keys, "left")
+    j = long.withColumn("_dup_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     s, e = F.col("window_start"), F.col("window_end")
     rid = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
     bounds = F.concat(F.coalesce(F.date_format(s, "yyyy-MM-dd"), F.lit("")), F.lit("|"),
@@ -399,7 +403,7 @@ def audit_exposure_rows(long: DataFrame) -> DataFrame:
     ids = dict(family_id=F.col("family_id"), child_id=F.col("child_id"), parent_id=F.col("parent_id"))
     return _emit(j, [
         _issue("EXP001", s.isNull() | e.isNull() | (s > e), rid, "window_start,window_end", bounds, **ids),
-        _issue("EXP002", F.col("_dup_n").isNotNull(), rid, "child_id,parent_id,window", F.col("window"), **ids),
+        _issue("EXP002", F.col("_dup_n") > 1, rid, "child_id,parent_id,window", F.col("window"), **ids),
     ])
 
 
