@@ -83,3 +83,18 @@ def test_windows_are_not_grouped_after_the_join(spark):
     long = X.exposure_long(children, spark.createDataFrame([], "parent_id string, event_date string"))
     plan = long._jdf.queryExecution().analyzed().toString()
     assert not [line for line in plan.splitlines() if "Aggregate" in line and "window_start" in line]
+
+
+def test_severities_are_counted_in_one_pass(spark):
+    children = spark.createDataFrame([("a", "f", "m", "p", "2010-06-01", "2009-09-01")], ", ".join(f"{c} string" for c in X.CHILD_COLUMNS))
+    events = spark.createDataFrame([("e1", "m", "2010-01-01"), ("e1", "m", "2010-01-01"), ("e2", "m", "2010-01-01"), ("e3", "p", "2009-01-01")],
+                                   "event_id string, parent_id string, event_date string")
+    reviews = spark.createDataFrame([("e1", " Mild", 1, 1), ("e1", "severe", 1, 2), ("e3", "grave", 1, 3)],
+                                    "event_id string, reviewed_severity string, record_created_at int, severity_code_id int")
+    by = X.exposure_by_severity(children, events, reviews)
+    rows = {(r.parent_role, r.window, r.severity): (r.n_children, r.exposed_children, r.total_events) for r in by.collect()}
+    hits = {("mother", "pregnancy", "severe"): 2, ("mother", "pregnancy", "uncoded"): 1, ("father", "preconception", "uncoded"): 1}
+    assert rows == {(r, w, s): (1, int((r, w, s) in hits), hits.get((r, w, s), 0))
+                    for r in X.ROLES for w in X.WINDOWS for s in X.SEVERITIES}
+    plan = by._jdf.queryExecution().analyzed().toString()
+    assert plan.count("collect_list") == 1
