@@ -198,12 +198,12 @@ def audit_parents(parents: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- children
 
 
-def audit_child_keys(children: DataFrame, families: DataFrame) -> DataFrame:
+def audit_child_keys(children: DataFrame, families: DataFrame, first: DataFrame | None = None) -> DataFrame:
     """KEY001 on every copy of a repeated child id; KEY002 on each child's first copy."""
     counted = _with_key_count(children, "child_id", "_key_n")
     key001 = _emit(counted, [_issue("KEY001", F.col("_key_n") > 1, F.col("child_id"), "child_id",
                                     display_value("child_id"))])
-    first = first_copy(children)
+    first = first_copy(children) if first is None else first
     fam_keys = families.select(F.col("family_id").alias("_fam")).distinct()
     joined = first.join(fam_keys, first["family_id"] == fam_keys["_fam"], "left")
     blank = F.col("family_id").isNull() | F.col("family_id").rlike(r"(?U)^\s*$")
@@ -221,9 +221,9 @@ def _parent_families(parents: DataFrame) -> DataFrame:
     return parents.groupBy("parent_id").agg(F.min("family_id").alias("_pfam"), F.lit(True).alias("_found"))
 
 
-def audit_child_links(children: DataFrame, parents: DataFrame) -> DataFrame:
+def audit_child_links(children: DataFrame, parents: DataFrame, first: DataFrame | None = None) -> DataFrame:
     """CH001–CH004: unresolved mother or father, parent from another family, same parent twice."""
-    first = first_copy(children)
+    first = first_copy(children) if first is None else first
     pf = _parent_families(parents)
     m = pf.select(F.col("parent_id").alias("_mid"), F.col("_pfam").alias("_mfam"), F.col("_found").alias("_mfound"))
     f = pf.select(F.col("parent_id").alias("_fid"), F.col("_pfam").alias("_ffam"), F.col("_found").alias("_ffound"))
@@ -243,9 +243,10 @@ def audit_child_links(children: DataFrame, parents: DataFrame) -> DataFrame:
     ])
 
 
-def audit_child_chronology(children: DataFrame, spec: AuditSpec = DEFAULT_AUDIT) -> DataFrame:
+def audit_child_chronology(children: DataFrame, spec: AuditSpec = DEFAULT_AUDIT,
+                           first: DataFrame | None = None) -> DataFrame:
     """CHR001 (conception after birth) and CHR002 (gestation weeks off the dates)."""
-    first = first_copy(children)
+    first = first_copy(children) if first is None else first
     b, c = valid_date("birth_date"), valid_date("conception_date")
     both = b.isNotNull() & c.isNotNull()
     gap = F.abs(F.datediff(b, c) - 7 * F.col("gestational_age_weeks"))
@@ -257,7 +258,7 @@ def audit_child_chronology(children: DataFrame, spec: AuditSpec = DEFAULT_AUDIT)
     ])
 
 
-def audit_siblings(children: DataFrame, spec: AuditSpec = DEFAULT_AUDIT) -> DataFrame:
+def audit_siblings(children: DataFrame, spec: AuditSpec = DEFAULT_AUDIT, first: DataFrame | None = None) -> DataFrame:
     """SIB001–SIB004 over each non-null family's first copies.
 
     Family facts are grouped aggregates joined back to the rows: the sorted set
@@ -265,7 +266,7 @@ def audit_siblings(children: DataFrame, spec: AuditSpec = DEFAULT_AUDIT) -> Data
     birth-date gaps are taken over one row per (family, birth day), which is
     bounded by the number of calendar days however large a family is.
     """
-    first = first_copy(children).filter(F.col("family_id").isNotNull())
+    first = (first_copy(children) if first is None else first).filter(F.col("family_id").isNotNull())
     singleton = ~F.coalesce(F.col("multiple_birth"), F.lit(True))
     order_dups = (first.filter(singleton).groupBy("family_id", "birth_order")
                   .agg(F.count(F.lit(1)).alias("_order_n")).filter(F.col("_order_n") > 1))
@@ -410,15 +411,15 @@ def audit_exposure_rows(long: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- whole audit
 
 
-def source_issues(tables, spec: AuditSpec = DEFAULT_AUDIT) -> DataFrame:
+def source_issues(tables, spec: AuditSpec = DEFAULT_AUDIT, first: DataFrame | None = None) -> DataFrame:
     """Issue rows of the 30 source-table rules (all but the two exposure-row rules)."""
     parts = [
         audit_families(tables["families"]),
         audit_parents(tables["parents"]),
-        audit_child_keys(tables["children_births"], tables["families"]),
-        audit_child_links(tables["children_births"], tables["parents"]),
-        audit_child_chronology(tables["children_births"], spec),
-        audit_siblings(tables["children_births"], spec),
+        audit_child_keys(tables["children_births"], tables["families"], first),
+        audit_child_links(tables["children_births"], tables["parents"], first),
+        audit_child_chronology(tables["children_births"], spec, first),
+        audit_siblings(tables["children_births"], spec, first),
         audit_events(tables["parental_mh_events"], tables["parents"], spec),
         audit_assessments(tables["education_assessments"], tables["children_births"], spec),
         audit_outcomes(tables["offspring_outcomes"], tables["children_births"], spec),
@@ -445,12 +446,14 @@ def with_rulebook(issues: DataFrame, spark: SparkSession) -> DataFrame:
 
 
 def linkage_audit(tables, long: DataFrame | None = None, spec: AuditSpec = DEFAULT_AUDIT,
-                  ordered: bool = True) -> DataFrame:
+                  ordered: bool = True, first: DataFrame | None = None) -> DataFrame:
     """All issues, with rulebook facts, ordered by severity, rule and record.
 
     ``long`` (exposure rows) adds the two exposure-row rules; without it they are skipped.
+    Give ``first``, each child's first received copy, if it is stored already: several
+    rules start from it, and each would choose the copies again.
     """
-    issues = source_issues(tables, spec)
+    issues = source_issues(tables, spec, first)
     if long is not None:
         issues = issues.unionByName(audit_exposure_rows(long))
     spark = tables["families"].sparkSession

@@ -56,7 +56,7 @@ def cohort_build(spark: SparkSession, directory: str, out_dir: str | None = None
     long = materialize(X.exposure_long(children_first, t.events))
     wide = X.exposure_wide(children_first, long)
     pivot = P.score_pivot(t.assessments)
-    audit = materialize(A.linkage_audit(t, long, ordered=False))
+    audit = materialize(A.linkage_audit(t, long, ordered=False, first=children_first))
     inputs = C.CohortInputs(children_first, long, wide, pivot, audit)
     cohort = materialize(C.analysis_cohort(t, inputs))
     sib = C.sibling_cohort(cohort)
