@@ -5,9 +5,10 @@ table are evaluated in one pass: each row builds an array of candidate issue
 structs (null when a rule passes), and ``inline`` of the compacted array emits
 the issues, so the number of scans does not grow with the number of rules.
 
-Rules that compare a row with other rows (repeated keys, repeated roles,
-sibling checks) aggregate first and join the small per-key result back, so a
-hot key is combined map-side instead of being gathered into one window task.
+Rules that compare a row with other rows (repeated roles, sibling checks)
+aggregate first and join the small per-key result back, so a hot key is combined
+map-side instead of being gathered into one window task. An issue of a repeated
+identifier says no more than the identifier, so it comes from the counts alone.
 
 Child rules other than KEY001 see each child's first received copy; duplicate
 key rules report every copy. An issue row names a child only when the rule is
@@ -18,13 +19,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortspark.functions import MISSING_TEXT, display_value, exact_in, valid_date
-from cohortspark.functions.joins import join_keys, join_spreading_hot_keys
+from cohortspark.functions.joins import hot_keys, join_keys, join_spreading_hot_keys
 from cohortspark.operators.dedupe import STAMP, first_copy
 from cohortspark.sources.schemas import ASSESSMENT_AGES, ASSESSMENT_STATUSES, PARENT_ROLES, REGION_CODES
 
@@ -137,30 +140,46 @@ def rulebook(spark: SparkSession) -> DataFrame:
 
 def _issue(rule_id: str, cond: Column, record_id: Column, field: str, observed: Column,
            family_id: Column | None = None, child_id: Column | None = None,
-           parent_id: Column | None = None) -> Column:
+           parent_id: Column | None = None) -> tuple[Column, Column]:
+    """Whether a row breaks the rule, and the issue to report then."""
     null = F.lit(None).cast("string")
     s = F.struct(F.lit(rule_id).alias("rule_id"), record_id.cast("string").alias("record_id"),
                  (family_id if family_id is not None else null).cast("string").alias("family_id"),
                  (child_id if child_id is not None else null).cast("string").alias("child_id"),
                  (parent_id if parent_id is not None else null).cast("string").alias("parent_id"),
                  F.lit(field).alias("field_name"), observed.cast("string").alias("observed_value"))
-    return F.when(F.coalesce(cond, F.lit(False)), s)
+    return F.coalesce(cond, F.lit(False)), s
 
 
-def _emit(df: DataFrame, issues: Sequence[Column]) -> DataFrame:
-    """Rows of ``df`` → one row per firing issue struct."""
-    arr = F.filter(F.array(*issues), lambda x: x.isNotNull())
-    return df.select(F.inline(arr)).select(*ISSUE_COLUMNS)
+def _emit(df: DataFrame, issues: Sequence[tuple[Column, Column]], names_child: bool = True) -> DataFrame:
+    """Rows of ``df`` → one row per broken rule.
+
+    Rows that break no rule go first, as a plain condition is judged much faster than an array is filtered.
+    Say so if no rule names a child: Spark then leaves the table out where only blocked children are wanted.
+    """
+    arr = F.filter(F.array(*[F.when(cond, issue) for cond, issue in issues]), lambda x: x.isNotNull())
+    broken = reduce(or_, [cond for cond, _ in issues])
+    no_child = F.lit(None).cast("string").alias("child_id")
+    return df.filter(broken).select(F.inline(arr)).select(*[no_child if c == "child_id" and not names_child else F.col(c)
+                                             for c in ISSUE_COLUMNS])
 
 
 def _repeat_counts(df: DataFrame, keys: Sequence[str], name: str = "_n") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def _with_key_count(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Attach how many rows share the exact key; aggregate-then-join is skew-safe."""
-    counts = _repeat_counts(df, [key], name).filter(F.col(name) > 1)
-    return df.join(counts, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(1)))
+def _repeated_ids(df: DataFrame, rule_id: str, key: str) -> DataFrame:
+    """An issue for every row whose identifier occurs more than once; the rows themselves aren't joined back.
+
+    A count becomes rows in two steps, so that no array has more than about its square root of elements.
+    """
+    counts = _repeat_counts(df.filter(F.col(key).isNotNull()), [key]).filter(F.col("_n") > 1)
+    width = F.ceil(F.sqrt("_n")).cast("long")
+    begins = counts.select(key, "_n", width.alias("_width"), F.explode(F.sequence(F.lit(0), F.col("_n") - 1, width)).alias("_at"))
+    copies = begins.select(F.col(key).cast("string").alias("_id"), F.explode(
+        F.sequence(F.lit(1), F.least("_width", F.col("_n") - F.col("_at")))))
+    values = {"rule_id": F.lit(rule_id), "record_id": F.col("_id"), "field_name": F.lit(key), "observed_value": F.col("_id")}
+    return copies.select(*[values.get(c, F.lit(None).cast("string")).alias(c) for c in ISSUE_COLUMNS])
 
 
 # ---------------------------------------------------------------- families
@@ -175,7 +194,7 @@ def audit_families(families: DataFrame) -> DataFrame:
                display_value("region_code"), family_id=F.col("family_id")),
         _issue("FAM002", q.isNull() | ~whole.between(1, 5), F.col("family_id"), "socioeconomic_quintile",
                display_value("socioeconomic_quintile"), family_id=F.col("family_id")),
-    ])
+    ], names_child=False)
 
 
 # ---------------------------------------------------------------- parents
@@ -192,7 +211,7 @@ def audit_parents(parents: DataFrame) -> DataFrame:
                family_id=F.col("family_id"), parent_id=F.col("parent_id")),
         _issue("PAR002", valid & F.col("_role_n").isNotNull(), F.col("parent_id"), "parent_role",
                display_value("parent_role"), family_id=F.col("family_id"), parent_id=F.col("parent_id")),
-    ])
+    ], names_child=False)
 
 
 # ---------------------------------------------------------------- children
@@ -200,9 +219,7 @@ def audit_parents(parents: DataFrame) -> DataFrame:
 
 def audit_child_keys(children: DataFrame, families: DataFrame, first: DataFrame | None = None) -> DataFrame:
     """KEY001 on every copy of a repeated child id; KEY002 on each child's first copy."""
-    counted = _with_key_count(children, "child_id", "_key_n")
-    key001 = _emit(counted, [_issue("KEY001", F.col("_key_n") > 1, F.col("child_id"), "child_id",
-                                    display_value("child_id"))])
+    key001 = _repeated_ids(children, "KEY001", "child_id")
     first = first_copy(children) if first is None else first
     fam_keys = families.select(F.col("family_id").alias("_fam")).distinct()
     joined = first.join(fam_keys, first["family_id"] == fam_keys["_fam"], "left")
@@ -307,35 +324,46 @@ def audit_siblings(children: DataFrame, spec: AuditSpec = DEFAULT_AUDIT, first:
 
 def audit_events(events: DataFrame, parents: DataFrame, spec: AuditSpec = DEFAULT_AUDIT) -> DataFrame:
     """KEY003 (repeated event id), EVT001 (unreadable date), EVT002 (event before the parent was 14)."""
-    counted = _with_key_count(events, "event_id", "_key_n")
     years = (parents.filter(F.col("birth_year").isNotNull()).groupBy("parent_id")
              .agg(F.min("birth_year").alias("_birth_year")))
-    j = counted.join(years, "parent_id", "left")
+    j = events.join(years, "parent_id", "left")
     d = valid_date("event_date")
     eid, pid = F.col("event_id"), F.col("parent_id")
-    return _emit(j, [
-        _issue("KEY003", F.col("_key_n") > 1, eid, "event_id", display_value("event_id")),
+    dates = _emit(j, [
         _issue("EVT001", d.isNull(), eid, "event_date", display_value("event_date"), parent_id=pid),
         _issue("EVT002", d.isNotNull() & (F.year(d) < F.col("_birth_year") + spec.min_parent_age_at_event),
                eid, "event_date", display_value("event_date"), parent_id=pid),
-    ])
+    ], names_child=False)
+    return _repeated_ids(events, "KEY003", "event_id").unionByName(dates)
 
 
 # ---------------------------------------------------------------- assessments
 
 
-def _first_birth(children: DataFrame) -> DataFrame:
-    first = first_copy(children.select("child_id", "birth_date", STAMP))
+def _first_birth(children: DataFrame, first: DataFrame | None = None) -> DataFrame:
+    first = first_copy(children.select("child_id", "birth_date", STAMP)) if first is None else first
     return first.select("child_id", valid_date("birth_date").alias("_birth"))
 
 
-def audit_assessments(assessments: DataFrame, children: DataFrame, spec: AuditSpec = DEFAULT_AUDIT) -> DataFrame:
-    """KEY004 and EDU001–EDU006 in one pass over the assessments."""
+def _with_birth_and_sittings(assessments: DataFrame, births: DataFrame, hot_rows: int = 100_000) -> DataFrame:
+    """Assessments with the child's birth date and ``_cell_n``, the sittings of that child, age and domain.
+
+    A child's few rows are sent to one task once, which does both. Children with more than
+    ``hot_rows`` rows, such as a placeholder id, are spread over tasks and counted by groups.
+    """
     keys = ["child_id", "assessment_age_years", "assessment_domain"]
-    born = join_spreading_hot_keys(assessments, _first_birth(children), "child_id", spread_by="assessment_id")
-    copies = _repeat_counts(assessments, ["assessment_id"], "_key_n").filter(F.col("_key_n") > 1)
-    cell = _repeat_counts(assessments, keys, "_cell_n").filter(F.col("_cell_n") > 1)
-    j = join_keys(born.join(copies, "assessment_id", "left"), cell, keys, "left")
+    hot = F.broadcast(hot_keys(assessments, "child_id", hot_rows).select("child_id"))
+    sittings = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    usual = (assessments.join(hot, "child_id", "left_anti").repartition("child_id")
+             .withColumn("_cell_n", sittings).join(births, "child_id", "left"))
+    crowded = assessments.join(hot, "child_id", "left_semi")
+    born = join_spreading_hot_keys(crowded, births, "child_id", spread_by="assessment_id", hot_rows=hot_rows)
+    return usual.unionByName(join_keys(born, _repeat_counts(crowded, keys, "_cell_n"), keys, "left"))
+
+
+def audit_assessments(assessments: DataFrame, children: DataFrame, spec: AuditSpec = DEFAULT_AUDIT,
+                      first: DataFrame | None = None) -> DataFrame:
+    """KEY004 and EDU001–EDU006. Rules about a row alone are judged where the row is read."""
     age, score, status = F.col("assessment_age_years"), F.col("standardised_score"), F.col("assessment_status")
     age_ok = exact_in("assessment_age_years", ASSESSMENT_AGES)
     test = valid_date("assessment_date")
@@ -344,8 +372,7 @@ def audit_assessments(assessments: DataFrame, children: DataFrame, spec: AuditSp
     cell_text = F.concat_ws("|", F.coalesce(cid, F.lit("")), F.coalesce(age.cast("string"), F.lit("")),
                             F.coalesce(F.col("assessment_domain"), F.lit("")))
     score_text = display_value("standardised_score")
-    return _emit(j, [
-        _issue("KEY004", F.col("_key_n") > 1, aid, "assessment_id", display_value("assessment_id")),
+    alone = _emit(assessments, [
         _issue("EDU001", ~age_ok, aid, "assessment_age_years", display_value("assessment_age_years"), child_id=cid),
         _issue("EDU002", (status == ASSESSMENT_STATUSES[0]) & score.isNull(), aid, "standardised_score",
                score_text, child_id=cid),
@@ -353,20 +380,24 @@ def audit_assessments(assessments: DataFrame, children: DataFrame, spec: AuditSp
                score_text, child_id=cid),
         _issue("EDU004", score.isNotNull() & ~score.between(spec.score_min, spec.score_max), aid,
                "standardised_score", score_text, child_id=cid),
-        _issue("EDU005", F.col("_cell_n").isNotNull(), aid, "child_id,assessment_age_years,assessment_domain",
+    ])
+    compared = _emit(_with_birth_and_sittings(assessments, _first_birth(children, first)), [
+        _issue("EDU005", F.col("_cell_n") > 1, aid, "child_id,assessment_age_years,assessment_domain",
                cell_text, child_id=cid),
         _issue("EDU006", age_ok & (test.isNull() | F.col("_birth").isNull()
                                    | (drift > spec.assessment_tolerance_days)),
                aid, "assessment_date", display_value("assessment_date"), child_id=cid),
     ])
+    return _repeated_ids(assessments, "KEY004", "assessment_id").unionByName(alone).unionByName(compared)
 
 
 # ---------------------------------------------------------------- outcomes
 
 
-def audit_outcomes(outcomes: DataFrame, children: DataFrame, spec: AuditSpec = DEFAULT_AUDIT) -> DataFrame:
+def audit_outcomes(outcomes: DataFrame, children: DataFrame, spec: AuditSpec = DEFAULT_AUDIT,
+                   first: DataFrame | None = None) -> DataFrame:
     """OUT001–OUT004: event before birth, flag and date disagree, age off the dates, censoring first."""
-    j = outcomes.join(_first_birth(children), "child_id", "left")
+    j = outcomes.join(_first_birth(children, first), "child_id", "left")
     ev, birth = valid_date("event_date"), F.col("_birth")
     observed = F.coalesce(F.col("event_observed"), F.lit(True))
     age = F.col("event_age_years")
@@ -421,8 +452,8 @@ def source_issues(tables, spec: AuditSpec = DEFAULT_AUDIT, first: DataFrame | No
         audit_child_chronology(tables["children_births"], spec, first),
         audit_siblings(tables["children_births"], spec, first),
         audit_events(tables["parental_mh_events"], tables["parents"], spec),
-        audit_assessments(tables["education_assessments"], tables["children_births"], spec),
-        audit_outcomes(tables["offspring_outcomes"], tables["children_births"], spec),
+        audit_assessments(tables["education_assessments"], tables["children_births"], spec, first),
+        audit_outcomes(tables["offspring_outcomes"], tables["children_births"], spec, first),
     ]
     out = parts[0]
     for p in parts[1:]:
