@@ -17,6 +17,8 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,22 +186,25 @@ def broken_rules(df: DataFrame) -> Column:
     return F.filter(F.array(*checks), lambda r: r.isNotNull())
 
 
+def breaks_a_rule() -> Column:
+    """Whether a row breaks any rule; judged much faster than the array of :func:`broken_rules` is built."""
+    return reduce(or_, [F.coalesce(cond, F.lit(False)) for _, cond in assessment_rule_checks()])
+
+
 def validate_assessments(spark: SparkSession, source: str, work_dir: str) -> tuple[DataFrame, DataFrame]:
     """Split arriving assessment rows into clean rows and quarantined (row, rule) pairs.
 
-    Returns (clean, quarantine) read back from their change logs.
+    Returns (clean, quarantine) read back from their change logs. A batch is read
+    once for each, which costs less than keeping all its rows in between.
     """
     clean_dir, quarantine_dir = os.path.join(work_dir, "clean"), os.path.join(work_dir, "quarantine")
     columns = [f.name for f in raw_schema("education_assessments").fields]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("_rules", broken_rules(batch)).persist()
-        try:
-            append_once(tagged.filter(F.size("_rules") == 0).select(*columns), clean_dir, batch_id)
-            append_once(tagged.select("assessment_id", "child_id", "record_created_at",
-                                      F.explode("_rules").alias("rule_id")), quarantine_dir, batch_id)
-        finally:
-            tagged.unpersist()
+        append_once(batch.filter(~breaks_a_rule()).select(*columns), clean_dir, batch_id)
+        broken = batch.filter(breaks_a_rule())
+        append_once(broken.select("assessment_id", "child_id", "record_created_at",
+                                  F.explode(broken_rules(broken)).alias("rule_id")), quarantine_dir, batch_id)
 
     run_available(stream_source(spark, source, "education_assessments"), process,
                   os.path.join(work_dir, "checkpoint"))

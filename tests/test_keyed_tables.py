@@ -111,3 +111,15 @@ def test_a_long_backlog_takes_few_batches(spark, tmp_path):
     current = feeds.upsert_stream(spark, source, "parental_mh_events", "event_id", str(tmp_path / "work"))
     assert current.count() == 9
     assert len(os.listdir(tmp_path / "work" / "current" / "states")) <= 2 * feeds.BACKLOG_BATCHES  # each with its checksum file
+
+
+def test_a_row_is_quarantined_if_and_only_if_it_breaks_a_rule(spark):
+    # Assessments made up for the test: one sound, one for each way to break a rule, one with nulls throughout.
+    sound = dict(age=8, score=0.5, status="observed", date="2008-10-07", domain="literacy")
+    changes = [{}, {"age": 9}, {"score": None}, {"status": "missing"}, {"score": 4.5}, {"date": "2008-02-30"},
+               {"domain": "art"}, {"status": None}, dict.fromkeys(sound)]
+    rows = spark.createDataFrame([tuple((sound | c).values()) for c in changes],
+                                 "assessment_age_years int, standardised_score double, assessment_status string, "
+                                 "assessment_date string, assessment_domain string")
+    judged = rows.select(feeds.breaks_a_rule().alias("broken"), feeds.broken_rules(rows).alias("rules")).collect()
+    assert [r.broken for r in judged] == [bool(r.rules) for r in judged] == [False] + [True] * 8
